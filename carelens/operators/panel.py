@@ -74,17 +74,28 @@ def calendar_readings(df: DataFrame, key: str = "user_id", date: str = "date", c
 def gap_cells(df: DataFrame, key: str = "user_id", date: str = "date", calendar: Calendar = STUDY_CALENDAR) -> DataFrame:
     """(key, date) grid cells without any reading.
 
-    One aggregation per account collects its reading days inside the
-    calendar (at most ``calendar.days`` values, whatever the account's size,
-    and combined map-side), then each account expands to its missing days.
-    A NULL account matches no reading, so it gets every day.
+    One aggregation per account ORs its reading days into bitmasks (one bit
+    per calendar day, 64 days per long), a fixed-size buffer that Spark
+    combines map-side whatever the account's size. Each account then expands
+    to the days whose bit is clear. A NULL account matches no reading, so it
+    gets every day.
     """
-    in_cal = F.when(F.col(key).isNotNull() & calendar.contains(date), F.col(date))
-    seen = df.groupBy(key).agg(F.collect_set(in_cal).alias("_seen"))
-    return seen.select(
-        key,
-        F.explode(F.array_except(calendar.days_array(), F.col("_seen"))).alias(date),
+    words = (calendar.days + 63) // 64
+    day = F.datediff(F.col(date), F.lit(calendar.start))
+    inside = F.col(key).isNotNull() & calendar.contains(date)
+    masks = []
+    for w in range(words):
+        bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), _day - {64 * w})")
+        masks.append(F.bit_or(F.when(inside & (F.col("_day") >= 64 * w) & (F.col("_day") < 64 * (w + 1)), bit)).alias(f"_days{w}"))
+    seen = df.select(key, date, day.alias("_day")).groupBy(key).agg(*masks)
+    words_arr = ", ".join(f"coalesce(_days{w}, CAST(0 AS BIGINT))" for w in range(words))
+    start = calendar.start.isoformat()
+    missing_days = F.expr(
+        f"transform(filter(sequence(0, {calendar.days - 1}), "
+        f"i -> (shiftright(element_at(array({words_arr}), CAST(i DIV 64 AS INT) + 1), i % 64) & 1) = 0), "
+        f"i -> date_add(DATE'{start}', i))"
     )
+    return seen.select(key, F.explode(missing_days).alias(date))
 
 
 def densify_panel(

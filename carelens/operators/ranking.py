@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.sources.tables import materialize
+
 # Number of value ranges the distinct values are cut into.
 DEFAULT_RANGES = 64
 # Values sampled per range to place the boundaries.
@@ -54,7 +56,17 @@ def value_positions(
     ``group_total`` (total weight of the group). NULL values are not ranked
     and must be filtered out first.
     """
+    counts = materialize(counts)
     bounds = _range_bounds(counts, value, ranges)
+    if not bounds:
+        # At most ``ranges`` distinct values: rank them in one window per group.
+        before = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumns(
+            {
+                "below": F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"),
+                "group_total": F.sum(weight).over(Window.partitionBy(*groups)).cast("long"),
+            }
+        )
     parts = list(groups) + ["_range"]
     ranged = counts.withColumn("_range", _range_id(value, bounds))
     before = Window.partitionBy(*parts).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +106,7 @@ def average_rank(
 
 def index_dimension(df: DataFrame, col: str = "county", ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Number the distinct values of ``col`` from 0 in code-point order, NULL last."""
-    distinct = df.select(col).distinct().withColumn("_one", F.lit(1))
+    distinct = materialize(df.select(col).distinct().withColumn("_one", F.lit(1)))
     ranked = value_positions(distinct.where(F.col(col).isNotNull()), col, "_one", (), ranges)
     non_null = ranked.select(col, F.col("below").alias("idx"))
     n_values = distinct.where(F.col(col).isNotNull()).count()

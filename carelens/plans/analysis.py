@@ -9,6 +9,7 @@ from carelens.functions import exact_mean
 from carelens.operators.capacity import classify_tiers
 from carelens.operators.ranking import exact_median
 from carelens.operators.stats import linear_fit, pearson_test, spearman_test
+from carelens.sources.tables import materialize
 
 HEALTH_METRICS = ("avg_stress", "avg_steps", "avg_hrv")
 DENSITY = "beds_per_1000_seniors"
@@ -92,9 +93,10 @@ def _long_metrics(merged: DataFrame) -> DataFrame:
 def correlation_report(merged: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of bed density against each county health metric.
 
-    Significant when the smaller available p-value is below 0.05.
+    Significant when the smaller available p-value is below 0.05. The
+    county table is materialized first: the rank steps read it several times.
     """
-    long = _long_metrics(merged)
+    long = _long_metrics(materialize(merged))
     pear = pearson_test(long, "x", "y", "metric", "pearson_r", "pearson_p")
     spear = spearman_test(long, "x", "y", "metric", "spearman_rho", "spearman_p").drop("n")
     metrics = long.select("metric").distinct()

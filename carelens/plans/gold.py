@@ -14,7 +14,8 @@ from carelens.operators.capacity import (
     join_profiles,
 )
 from carelens.operators.clean import filter_observed
-from carelens.operators.panel import entity_profile, weekly_rollup
+from carelens.functions import round_half_away
+from carelens.operators.panel import PROFILE_DIGITS, entity_profile, weekly_rollup
 from carelens.operators.ranking import index_dimension
 
 GAP_COLUMNS = [
@@ -100,15 +101,50 @@ def assigned_seniors(panel: DataFrame, facilities: DataFrame) -> DataFrame:
     return assign_by_modulo(seniors, index_dimension(facilities, "county"))
 
 
+def _senior_account_ages(panel: DataFrame) -> DataFrame:
+    """One row per senior (user_id, age) with sums and counts over its observed rows.
+
+    Both the distinct seniors and their whole-period profiles come from this
+    one aggregate, so the reading table is scanned and shuffled once.
+    """
+    rows = panel.where(F.col("user_group") == SENIOR)
+    observed = ~F.col("is_imputed")
+    sums = []
+    for m in PROFILE_DIGITS:
+        v = F.when(observed, F.col(m))
+        total = v.cast("decimal(32,6)") if m == "sleep_hrs" else v.cast("long")
+        sums += [F.sum(total).alias(f"_sum_{m}"), F.count(v).alias(f"_n_{m}")]
+    return rows.groupBy("user_id", "age").agg(*sums, F.count_if(observed).alias("_observed"))
+
+
+def _profiles_from_account_ages(account_ages: DataFrame) -> DataFrame:
+    """Per account, rounded means from the per-age sums (accounts with observed rows only)."""
+    merged = account_ages.where(F.col("_observed") > 0).groupBy("user_id").agg(
+        *[F.sum(f"_sum_{m}").alias(f"_sum_{m}") for m in PROFILE_DIGITS],
+        *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in PROFILE_DIGITS],
+    )
+    return merged.select(
+        "user_id",
+        *[
+            round_half_away(F.try_divide(F.col(f"_sum_{m}").cast("double"), F.col(f"_n_{m}").cast("double")), d).alias(f"avg_{m}")
+            for m, d in PROFILE_DIGITS.items()
+        ],
+    )
+
+
 def health_capacity_cross(panel: DataFrame, facilities: DataFrame) -> DataFrame:
     """Senior health profiles beside their county's capacity, with a risk flag (unordered).
 
-    Both per-account aggregates combine map-side, so the shared account is no
-    hotter than any other; the county tables are tiny and broadcast at run
-    time by adaptive execution.
+    One per-(account, age) aggregate over the readings yields both the
+    seniors to assign and their profiles; it combines map-side, so the shared
+    account is no hotter than any other. The county tables are tiny and are
+    broadcast at run time by adaptive execution.
     """
-    assigned = assigned_seniors(panel, facilities).drop("user_group")
-    joined = join_profiles(assigned, senior_profiles(panel), capacity_summary(facilities))
+    account_ages = _senior_account_ages(panel)
+    seniors = account_ages.select("user_id", "age")
+    assigned = assign_by_modulo(seniors, index_dimension(facilities, "county"))
+    profiles = _profiles_from_account_ages(account_ages)
+    joined = join_profiles(assigned, profiles, capacity_summary(facilities))
     return flag_high_risk(joined).select(*CROSS_COLUMNS)
 
 

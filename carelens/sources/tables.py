@@ -35,6 +35,20 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage before a result is read several times.
+
+    Writes ``df`` to the checkpoint folder the session names
+    (``spark.checkpoint.dir``, shared storage on a cluster) and returns it as
+    read back, so later passes neither recompute the plan nor depend on
+    executors that may be lost. Without a checkpoint folder the plan is
+    returned as is and recomputed per pass.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row and column count of each table, one row per table.
 
