@@ -242,6 +242,18 @@ def silver_drop_audit(spark, d):
     return silver.silver_drop_audit(readings(spark, d), facilities(spark, d))
 
 
+def county_name_variants(spark, d):
+    return analysis.county_name_variants(_facilities(spark, d))
+
+
+def weekly_coverage(spark, d):
+    return analysis.weekly_coverage(_panel(spark, d))
+
+
+def upload_lag_profile(spark, d):
+    return analysis.upload_lag_profile(readings(spark, d))
+
+
 # ------------------------------------------------------- sources and sinks
 
 

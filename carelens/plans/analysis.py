@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions import exact_mean
+from carelens.functions import exact_mean, strip_white_space
 from carelens.operators.capacity import classify_tiers
-from carelens.operators.ranking import exact_median
+from carelens.operators.ranking import exact_median, value_positions
 from carelens.operators.stats import linear_fit, pearson_test, spearman_test
 from carelens.sources.tables import materialize
 
@@ -125,3 +125,53 @@ def density_fit_lines(merged: DataFrame) -> DataFrame:
         "intercept",
         (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted"),
     )
+
+
+def county_name_variants(facilities: DataFrame) -> DataFrame:
+    """County labels that name the same county in different spellings.
+
+    Labels are compared after removing surrounding white space of every kind
+    and writing the variant character 台 as 臺. One row per label of every
+    county that appears under two or more labels, with its listing count.
+    """
+    canonical = F.replace(strip_white_space("county"), F.lit("台"), F.lit("臺"))
+    labels = (
+        facilities.where(F.col("county").isNotNull())
+        .groupBy(canonical.alias("canonical_county"), "county")
+        .agg(F.count(F.lit(1)).cast("long").alias("listings"))
+    )
+    spread = labels.groupBy("canonical_county").agg(F.count(F.lit(1)).cast("long").alias("variants"))
+    return labels.join(spread.where(F.col("variants") > 1), "canonical_county").select(
+        "canonical_county", "county", "listings", "variants"
+    )
+
+
+def weekly_coverage(panel: DataFrame) -> DataFrame:
+    """Per account and week: calendar days, days with an observed reading, and their ratio.
+
+    Days are first reduced to one row per account-day (combined map-side, so a
+    busy account's many readings per day cost one row), then counted per week.
+    """
+    days = panel.groupBy("user_id", "date").agg(F.max((~F.col("is_imputed")).cast("int")).alias("_observed"))
+    return days.groupBy("user_id", F.trunc("date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).cast("long").alias("calendar_days"),
+        F.sum("_observed").cast("long").alias("observed_days"),
+    ).withColumn("coverage", F.col("observed_days") / F.col("calendar_days"))
+
+
+def upload_lag_profile(readings: DataFrame) -> DataFrame:
+    """How many days after its date each reading was uploaded, with cumulative shares.
+
+    The cumulative share up to a lag is the fraction of readings a stream
+    would keep with a watermark of that many days; it tells how long a
+    streaming rollup must keep its state.
+    """
+    lag = F.datediff(F.to_date("uploaded_at"), F.col("date")).alias("lag_days")
+    counts = readings.groupBy(lag).agg(F.count(F.lit(1)).alias("readings")).where(F.col("lag_days").isNotNull())
+    pos = value_positions(counts, "lag_days", "readings")
+    return pos.select(
+        F.col("lag_days").cast("int").alias("lag_days"),
+        F.col("readings").cast("long").alias("readings"),
+        (F.col("readings") / F.col("group_total")).alias("share"),
+        ((F.col("below") + F.col("readings")) / F.col("group_total")).alias("cumulative_share"),
+    )

@@ -67,6 +67,9 @@ JOBS = {
     "check_unique": jobs.check_unique,
     "check_accepted_values": jobs.check_accepted_values,
     "silver_drop_audit": jobs.silver_drop_audit,
+    "county_name_variants": jobs.county_name_variants,
+    "weekly_coverage": jobs.weekly_coverage,
+    "upload_lag_profile": jobs.upload_lag_profile,
 }
 
 SCALES = ["odd", "sf0.01"]
