@@ -147,7 +147,11 @@ def county_name_variants(facilities: DataFrame) -> DataFrame:
 
 
 def weekly_coverage(panel: DataFrame) -> DataFrame:
-    """Per account and week: calendar days, days with an observed reading, and their ratio.
+    """Per account and week: days on the panel, days with an observed reading, and their ratio.
+
+    ``calendar_days`` counts the days the panel holds for the account in that
+    week (an edge week of the calendar has fewer, and a day with only
+    out-of-range readings has no panel row).
 
     Days are first reduced to one row per account-day (combined map-side, so a
     busy account's many readings per day cost one row), then counted per week.

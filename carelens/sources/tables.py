@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +40,19 @@ class Warehouse:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a result is read several times.
 
-    Writes ``df`` to the checkpoint folder the session names
-    (``spark.checkpoint.dir``, shared storage on a cluster) and returns it as
-    read back, so later passes neither recompute the plan nor depend on
-    executors that may be lost. Without a checkpoint folder the plan is
-    returned as is and recomputed per pass.
+    Writes ``df`` once as a Parquet table in a new folder under the checkpoint
+    folder the session names (``spark.checkpoint.dir``, shared storage on a
+    cluster) and returns the table as read back, so later passes neither
+    recompute the plan nor depend on executors that may be lost. Without a
+    checkpoint folder the plan is returned as is and recomputed per pass.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

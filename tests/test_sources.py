@@ -106,3 +106,21 @@ def test_layers_rebuild_and_rerun(spark, scratch_dir):
     again = sorted(map(tuple, layers.refresh_layers(spark, landing, wh, ("gold",)).collect()))
     assert again == first
     assert sorted(map(tuple, layers.refresh_layers(spark, landing, wh).collect())) == first
+
+
+def test_census_csv_reads_as_text_by_position(spark, scratch_dir):
+    """A landed wide census extract (header names of its own) reads back as the all-text table."""
+    names = schemas.census_schema().fieldNames()
+    row = ["113年/ 甲市/ 性別總計", "1,200"] + [""] * 101
+    row[names.index("age_65")] = "100"
+    row[names.index("age_100_plus")] = "5"
+    path = os.path.join(scratch_dir, "census")
+    os.makedirs(path)
+    # Made-up extract: a byte-order mark, localized header names and one data row.
+    header = ["區域別"] + ["總計"] + [f"{a}歲" for a in range(100)] + ["100歲以上"]
+    with open(os.path.join(path, "census.csv"), "w", encoding="utf-8") as f:
+        f.write("﻿" + ",".join(header) + "\n" + ",".join(f'"{v}"' if "," in v else v for v in row) + "\n")
+    back = files.read_census_csv(spark, path)
+    assert back.columns == names
+    got = back.first()
+    assert got.area_label == row[0] and got.total == "1,200" and got.age_65 == "100" and got.age_66 is None
