@@ -14,19 +14,21 @@ class Warehouse:
     Writing a table replaces it whole (create-or-replace), so writing the same
     query twice leaves one copy and a rerun after a failure simply overwrites
     what a stopped run left behind. ``root`` should be shared storage that every
-    executor can reach.
+    executor can reach. ``fmt`` is any Spark file format that keeps column
+    types (Parquet by default, ORC for a store read by Hive tools).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Create or replace table ``name`` from ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
@@ -34,7 +36,7 @@ class Warehouse:
 
     def scan_table(self, name: str) -> DataFrame:
         """Read a stored table; filters and projections reach the Parquet scan."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.format(self.fmt).load(self.path(name))
 
 
 def materialize(df: DataFrame) -> DataFrame:

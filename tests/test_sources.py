@@ -124,3 +124,12 @@ def test_census_csv_reads_as_text_by_position(spark, scratch_dir):
     assert back.columns == names
     got = back.first()
     assert got.area_label == row[0] and got.total == "1,200" and got.age_65 == "100" and got.age_66 is None
+
+
+def test_publish_to_an_orc_store(spark, scratch_dir):
+    wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    store = tables.Warehouse(spark, os.path.join(scratch_dir, "orc"), "orc")
+    wh.replace_table(spark.createDataFrame([(1, dt.date(2024, 1, 1), None)], "x int, d date, s string"), "t")
+    manifest = tables.publish_tables(wh, store, ["t"]).collect()
+    assert [tuple(r) for r in manifest] == [("t", 1, 3)]
+    assert store.scan_table("t").schema == wh.scan_table("t").schema
