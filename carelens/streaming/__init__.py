@@ -1,6 +1,6 @@
 """Continuous ingestion of landed readings and a continuously updated weekly rollup."""
 
 from carelens.streaming.ingest import ingest_readings
-from carelens.streaming.weekly import current_weekly, weekly_rollup_stream
+from carelens.streaming.weekly import current_weekly, snapshot_weekly, weekly_rollup_stream
 
-__all__ = ["current_weekly", "ingest_readings", "weekly_rollup_stream"]
+__all__ = ["current_weekly", "ingest_readings", "snapshot_weekly", "weekly_rollup_stream"]
