@@ -32,7 +32,10 @@ def shared_root(spark: SparkSession) -> str:
     The cluster names it in ``spark.checkpoint.dir``; without that setting the
     session's warehouse folder is used.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")

@@ -39,6 +39,20 @@ class Warehouse:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None
+    if found is None:
+        try:
+            found = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            found = None
+    return found or None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before a result is read several times.
 
@@ -49,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint folder the plan is returned as is and recomputed per pass.
     """
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
+    base = checkpoint_dir(spark)
     if base is None:
         return df
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
