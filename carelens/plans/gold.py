@@ -85,8 +85,9 @@ def health_weekly(panel: DataFrame) -> DataFrame:
 
 
 def order_weekly(weekly: DataFrame) -> DataFrame:
+    """By cohort label, account and week (age breaks the rare tie of an age change)."""
     return weekly.orderBy(
-        F.asc_nulls_last("user_group"), F.asc_nulls_last("user_id"), F.asc_nulls_last("week_start")
+        F.asc_nulls_last("user_group"), F.asc_nulls_last("user_id"), F.asc_nulls_last("week_start"), F.asc_nulls_last("age")
     )
 
 
@@ -149,5 +150,7 @@ def health_capacity_cross(panel: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def order_cross(cross: DataFrame) -> DataFrame:
-    """High-risk seniors first, most stressed first."""
-    return cross.orderBy(F.desc_nulls_last("is_high_risk"), F.desc_nulls_last("avg_stress"))
+    """High-risk seniors first, most stressed first; account and age break ties."""
+    return cross.orderBy(
+        F.desc_nulls_last("is_high_risk"), F.desc_nulls_last("avg_stress"), F.asc_nulls_last("user_id"), F.asc_nulls_last("age")
+    )

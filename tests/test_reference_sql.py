@@ -7,7 +7,7 @@ import pytest
 
 from carelens import jobs
 from carelens.reference_sql import jobs_with_reference_sql, reference_sql
-from tests.compare import rows_match
+from tests.compare import close, rows_match
 from tests.conftest import data_dir
 
 # Job name -> library function of (spark, tables_dir).
@@ -95,3 +95,16 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert [c.lower() for c in actual.columns] == [c.lower() for c in rel.columns]
     ok, why = rows_match(actual.collect(), rel.fetchall())
     assert ok, why
+
+
+ORDERED = ["capacity_gap", "health_weekly", "health_capacity_cross", "sort_report", "bed_gap_ranking", "bottom_counties"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_report_order_matches_reference_sql(spark, name):
+    scale = "sf0.01"
+    actual = [tuple(r) for r in JOBS[name](spark, data_dir(scale)).collect()]
+    expected = duck(scale).sql(reference_sql(name)).fetchall()
+    assert len(actual) == len(expected)
+    for a, e in zip(actual, expected):
+        assert all(close(x, y) for x, y in zip(a, e)), (a, e)
