@@ -48,26 +48,32 @@ def work_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """Where the jobs store their tables for this folder of raw tables."""
     return Warehouse(spark, f"{work_root(spark, tables_dir)}/warehouse")
 
 
 def landing(spark: SparkSession, tables_dir: str) -> Landing:
+    """Where landing files for this folder of raw tables are written."""
     return Landing(f"{work_root(spark, tables_dir)}/landing")
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One raw table of the folder, as Parquet."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def readings(spark, d):
+    """The raw daily readings."""
     return raw(spark, d, "health_readings")
 
 
 def facilities(spark, d):
+    """The raw facility registry."""
     return raw(spark, d, "care_facilities")
 
 
 def census_ages(spark, d):
+    """The raw wide census table."""
     return raw(spark, d, "census_ages")
 
 
@@ -168,92 +174,114 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bed_gap_ranking(spark, d):
+    """Counties by care beds per 1,000 seniors, with a shortage tier and the median density on every row."""
     return analysis.bed_gap_ranking(_gap(spark, d))
 
 
 def bottom_counties(spark, d):
+    """The five counties with the fewest care beds per 1,000 seniors, with their senior population."""
     return analysis.bottom_counties(_gap(spark, d))
 
 
 def cohort_trend(spark, d):
+    """Per cohort label and week, the mean of the accounts' weekly HRV and sleep means."""
     return analysis.cohort_trend(_weekly(spark, d))
 
 
 def county_risk_summary(spark, d):
+    """Per county, seniors' mean stress and steps beside free beds, occupancy and the number of high-risk seniors."""
     return analysis.county_risk_summary(_cross(spark, d))
 
 
 def hrv_welch_test(spark, d):
+    """Welch's t-test of daily HRV, seniors against the middle-aged, every observed day counting."""
     return stats.welch_ttest(_observed(spark, d), "hrv", "user_group", "senior", "midage")
 
 
 def welch_ttest_user_means(spark, d):
+    """Welch's t-test of HRV with one mean per account, so accounts are the independent units."""
     means = stats.entity_means(_observed(spark, d), "hrv", "user_id", "user_group")
     return stats.welch_ttest(means, "hrv", "user_group", "senior", "midage")
 
 
 def grouped_histogram(spark, d):
+    """Histogram of daily HRV for seniors and the middle-aged: 40 equal bins over each cohort's own range."""
     rows = _observed(spark, d).where(F.col("user_group").isin("senior", "midage"))
     return stats.grouped_histogram(rows, "user_group", "hrv", 40)
 
 
 def describe_groups(spark, d):
+    """Count, mean and sample standard deviation of daily HRV per cohort label."""
     return stats.describe_groups(_observed(spark, d), "user_group", "hrv")
 
 
 def county_health_means(spark, d):
+    """Per county, the mean of its seniors' stress, steps and HRV profiles."""
     return analysis.county_health_means(_cross(spark, d))
 
 
 def merge_county_metrics(spark, d):
+    """County senior-health means beside bed density and occupancy, counties on both sides only."""
     return _merged(spark, d)
 
 
 def correlation_report(spark, d):
+    """Pearson and Spearman correlation of bed density against county stress, steps and HRV."""
     return analysis.correlation_report(_merged(spark, d))
 
 
 def density_fit_lines(spark, d):
+    """Least-squares line of each county health metric on bed density, with each county's fitted value."""
     return analysis.density_fit_lines(_merged(spark, d))
 
 
 def pearson_test(spark, d):
+    """Pearson correlation of daily sleep and HRV per cohort label, with its p-value."""
     return stats.pearson_test(_observed(spark, d), "sleep_hrs", "hrv", "user_group", "r", "p")
 
 
 def spearman_test(spark, d):
+    """Spearman rank correlation of daily sleep and HRV per cohort label, with its p-value."""
     return stats.spearman_test(_observed(spark, d), "sleep_hrs", "hrv", "user_group", "rho", "p")
 
 
 def linear_fit(spark, d):
+    """Least-squares line of daily HRV on sleep hours per cohort label."""
     return stats.linear_fit(_observed(spark, d), "sleep_hrs", "hrv", "user_group")
 
 
 def column_median(spark, d):
+    """Exact median of county bed density (the reference line of the ranking chart)."""
     return analysis.column_median(_gap(spark, d))
 
 
 def classify_tiers(spark, d):
+    """Each county's bed density banded into severe, low or ample shortage."""
     return capacity.classify_tiers(_gap(spark, d).select("county", "beds_per_1000_seniors"))
 
 
 def sort_report(spark, d):
+    """The senior risk table in report order: high-risk seniors first, most stressed first."""
     return gold.order_cross(_cross(spark, d))
 
 
 def silver_drop_audit(spark, d):
+    """Readings and listings the silver layer discards, counted by reason."""
     return silver.silver_drop_audit(readings(spark, d), facilities(spark, d))
 
 
 def county_name_variants(spark, d):
+    """County labels of the registry that name one county in different spellings."""
     return analysis.county_name_variants(_facilities(spark, d))
 
 
 def weekly_coverage(spark, d):
+    """Per account and week, the days with an observed reading against the days on the panel."""
     return analysis.weekly_coverage(_panel(spark, d))
 
 
 def upload_lag_profile(spark, d):
+    """Readings per upload lag in days, with shares and cumulative shares."""
     return analysis.upload_lag_profile(readings(spark, d))
 
 
@@ -290,26 +318,32 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_columns(spark, d):
+    """Readings typed and renamed into the silver layout."""
     return clean.conform_columns(readings(spark, d))
 
 
 def filter_valid_ranges(spark, d):
+    """Readings whose sleep and HRV are missing or physically possible."""
     return clean.filter_valid_ranges(readings(spark, d))
 
 
 def flag_missing(spark, d):
+    """Every reading, flagged when its sleep value is missing."""
     return clean.flag_missing(readings(spark, d))
 
 
 def trim_labels(spark, d):
+    """Facility listings with county, district and type stripped of surrounding spaces."""
     return clean.trim_labels(facilities(spark, d))
 
 
 def filter_positive(spark, d):
+    """Facility listings with positive approved capacity."""
     return clean.filter_positive(facilities(spark, d))
 
 
 def safe_rate(spark, d):
+    """Occupancy rate per facility listing, NULL where it cannot be computed."""
     return facilities(spark, d).select(
         "facility_id",
         "approved_beds",
@@ -319,46 +353,56 @@ def safe_rate(spark, d):
 
 
 def filter_observed(spark, d):
+    """Observed daily panel rows of the senior cohort."""
     return clean.filter_observed(_panel(spark, d), "senior")
 
 
 def select_keyed_rows(spark, d):
+    """The annual, both-sexes county rows of the census, with their county."""
     return census.select_keyed_rows(census_ages(spark, d)).select("label", "county")
 
 
 def clean_counts(spark, d):
+    """Census total-population text read as integers."""
     return census.clean_counts(census_ages(spark, d), ["total"]).select(
         F.col("area_label").alias("label"), F.col("total").alias("total_population")
     )
 
 
 def sum_column_band(spark, d):
+    """Census population aged 65 and over on each row."""
     out = census.sum_column_band(census_ages(spark, d))
     return out.select(F.col("area_label").alias("label"), "senior_population_65plus")
 
 
 def flag_high_risk(spark, d):
+    """The high-risk flag recomputed for every senior of the risk table."""
     return capacity.flag_high_risk(_cross(spark, d)).select("user_id", "age", "is_high_risk")
 
 
 def entity_date_grid(spark, d):
+    """Every account paired with every calendar day."""
     return panel.entity_date_grid(readings(spark, d), "user_id")
 
 
 def densify_panel(spark, d):
+    """Readings on the account-day grid, with an empty row for each day without one."""
     return panel.densify_panel(readings(spark, d).drop("uploaded_at"), "user_id", "date")
 
 
 def attach_population(spark, d):
+    """County capacity summary with each county's senior population."""
     summary = capacity.capacity_summary(_facilities(spark, d))
     return capacity.attach_population(summary, _population(spark, d))
 
 
 def assign_by_modulo(spark, d):
+    """Each senior given a county from the number in the account id."""
     return gold.assigned_seniors(_panel(spark, d), _facilities(spark, d))
 
 
 def join_profiles(spark, d):
+    """Assigned seniors joined to their health profiles and their county's capacity."""
     p = _panel(spark, d)
     f = _facilities(spark, d)
     assigned = gold.assigned_seniors(p, f).drop("user_group")
@@ -366,37 +410,46 @@ def join_profiles(spark, d):
 
 
 def distinct_keys(spark, d):
+    """Distinct account, cohort label and age combinations of the raw readings."""
     return panel.distinct_keys(readings(spark, d), ["user_id", "group", "age"])
 
 
 def capacity_summary(spark, d):
+    """Per county: facility count, approved, occupied and free beds, mean occupancy."""
     return capacity.capacity_summary(_facilities(spark, d))
 
 
 def weekly_rollup(spark, d):
+    """Weekly means per account, cohort label and age straight from the raw readings."""
     rows = readings(spark, d).where(F.col("sleep_hrs").isNotNull())
     return panel.weekly_rollup(rows, ["user_id", "group", "age"])
 
 
 def entity_profile(spark, d):
+    """Whole-period means of every observed senior account."""
     return gold.senior_profiles(_panel(spark, d))
 
 
 def index_dimension(spark, d):
+    """The distinct facility counties numbered from 0 in code-point order."""
     return ranking.index_dimension(_facilities(spark, d), "county")
 
 
 def average_rank(spark, d):
+    """Average rank of each distinct daily step count, ties sharing their mean rank."""
     return ranking.average_rank(readings(spark, d), "steps").select("steps", "n", "avg_rank")
 
 
 def check_not_null(spark, d):
+    """NULL count per column of the daily panel."""
     return quality.check_not_null(_panel(spark, d))
 
 
 def check_unique(spark, d):
+    """Facility ids held by more than one cleaned listing."""
     return quality.check_unique(_facilities(spark, d), "facility_id")
 
 
 def check_accepted_values(spark, d):
+    """Cohort labels outside the accepted list, with their row counts."""
     return quality.check_accepted_values(_panel(spark, d), "user_group", quality.COHORTS)
