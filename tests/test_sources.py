@@ -133,3 +133,12 @@ def test_publish_to_an_orc_store(spark, scratch_dir):
     manifest = tables.publish_tables(wh, store, ["t"]).collect()
     assert [tuple(r) for r in manifest] == [("t", 1, 3)]
     assert store.scan_table("t").schema == wh.scan_table("t").schema
+
+
+def test_single_line_reading_of_plain_extracts(spark, scratch_dir):
+    rows = [("U00000001", dt.date(2024, 1, 1), 70, "senior", 7.5, 30, 1000, 5, TS)] * 3
+    df = spark.createDataFrame(rows, schemas.HEALTH_READINGS)
+    path = os.path.join(scratch_dir, "plain")
+    files.land_csv(df, path)
+    ok, why = rows_match(files.scan_csv(spark, path, schemas.HEALTH_READINGS, multi_line=False).collect(), rows)
+    assert ok, why
