@@ -285,6 +285,21 @@ def upload_lag_profile(spark, d):
     return analysis.upload_lag_profile(readings(spark, d))
 
 
+def latest_readings(spark, d):
+    """One reading per account and day, the latest upload replacing earlier ones."""
+    return silver.latest_readings(readings(spark, d))
+
+
+def account_load(spark, d):
+    """Per-account volume of readings, to spot shared or demo accounts."""
+    return analysis.account_load(readings(spark, d))
+
+
+def age_changes(spark, d):
+    """Accounts whose reported age changes within the readings."""
+    return analysis.age_changes(readings(spark, d))
+
+
 # ------------------------------------------------------- sources and sinks
 
 

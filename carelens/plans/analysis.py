@@ -179,3 +179,38 @@ def upload_lag_profile(readings: DataFrame) -> DataFrame:
         (F.col("readings") / F.col("group_total")).alias("share"),
         ((F.col("below") + F.col("readings")) / F.col("group_total")).alias("cumulative_share"),
     )
+
+
+def account_load(readings: DataFrame) -> DataFrame:
+    """Per account: readings, days with readings, most readings on one day, and share of all rows.
+
+    Shared or demo accounts stand out with many readings per day and a large
+    share. Counts per account-day are combined map-side before the per-account
+    totals, so the busiest account costs one row per task.
+    """
+    per_day = readings.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_account = per_day.groupBy("user_id").agg(
+        F.sum("_n").cast("long").alias("readings"),
+        F.count(F.lit(1)).cast("long").alias("active_days"),
+        F.max("_n").cast("long").alias("max_readings_per_day"),
+    )
+    total = readings.count()
+    return per_account.withColumn("share_of_readings", F.col("readings") / F.lit(float(total)))
+
+
+def age_changes(readings: DataFrame) -> DataFrame:
+    """Accounts whose reported age changes: youngest and oldest age and the first day of the oldest.
+
+    Such accounts appear once per age in the weekly and risk tables. Rows are
+    reduced per (account, age) first, so no reading is joined or shuffled
+    whole, however many rows one account holds.
+    """
+    rows = readings.where(F.col("user_id").isNotNull() & F.col("age").isNotNull())
+    per_age = rows.groupBy("user_id", "age").agg(F.min("date").alias("_first"))
+    per_account = per_age.groupBy("user_id").agg(
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
+        F.count(F.lit(1)).cast("long").alias("ages"),
+        F.max_by("_first", "age").alias("first_date_at_max_age"),
+    )
+    return per_account.where(F.col("ages") > 1)

@@ -123,3 +123,19 @@ def silver_drop_audit(readings: DataFrame, facilities: DataFrame, calendar: Cale
     return r.select(F.lit("health_readings").alias("table_name"), "reason", "rows").unionByName(
         f.select(F.lit("care_facilities").alias("table_name"), F.lit("beds_not_positive").alias("reason"), "rows")
     )
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """One reading per account and day: the latest upload, re-uploads replacing earlier values.
+
+    The newest row is picked with one ``max`` over a struct that starts with
+    the upload time (the remaining columns break ties deterministically), an
+    aggregate Spark combines map-side, so an account uploading many times a
+    day never gathers its rows in one task. Readings without an account are
+    kept as they are, since they cannot be matched to one another.
+    """
+    cols = [c for c in readings.columns if c not in ("user_id", "date", "uploaded_at")]
+    keyed = readings.where(F.col("user_id").isNotNull())
+    newest = keyed.groupBy("user_id", "date").agg(F.max(F.struct("uploaded_at", *cols)).alias("_r"))
+    picked = newest.select("user_id", "date", *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.uploaded_at").alias("uploaded_at"))
+    return picked.unionByName(readings.where(F.col("user_id").isNull()).select(*picked.columns)).select(*readings.columns)

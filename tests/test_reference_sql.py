@@ -70,6 +70,9 @@ JOBS = {
     "county_name_variants": jobs.county_name_variants,
     "weekly_coverage": jobs.weekly_coverage,
     "upload_lag_profile": jobs.upload_lag_profile,
+    "latest_readings": jobs.latest_readings,
+    "account_load": jobs.account_load,
+    "age_changes": jobs.age_changes,
 }
 
 SCALES = ["odd", "sf0.01"]
