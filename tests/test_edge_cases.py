@@ -253,3 +253,21 @@ def test_weekly_rollup_shortcut_matches_full_panel(spark):
     full = gold.health_weekly(silver.clean_health_records(raw))
     short = gold.health_weekly(silver.panel_readings(raw))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, short.collect()))
+
+
+def test_latest_reading_wins_and_repeats_collapse(spark):
+    early, late = dt.datetime(2024, 1, 2, 8), dt.datetime(2024, 2, 20, 9)
+    rows = [
+        ("U1", D(2024, 1, 1), 70, "senior", 6.0, 30, 100, 5, early),
+        ("U1", D(2024, 1, 1), 70, "senior", 7.0, 31, 200, 6, late),
+        ("U1", D(2024, 1, 1), 70, "senior", 7.0, 31, 200, 6, late),
+        ("U2", D(2024, 1, 1), 40, "midage", 5.0, 50, 900, 2, early),
+        (None, D(2024, 1, 1), 40, "midage", 5.0, 50, 900, 2, early),
+        (None, D(2024, 1, 1), 40, "midage", 5.0, 50, 900, 2, early),
+    ]
+    df = spark.createDataFrame(rows, HEALTH_READINGS)
+    out = sorted((tuple(r) for r in silver.latest_readings(df).collect()), key=str)
+    assert len(out) == 4
+    u1 = [r for r in out if r[0] == "U1"]
+    assert u1 == [("U1", D(2024, 1, 1), 70, "senior", 7.0, 31, 200, 6, late)]
+    assert sum(1 for r in out if r[0] is None) == 2

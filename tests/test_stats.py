@@ -161,3 +161,32 @@ def test_describe_groups(spark):
     out = {r.g: (r.n, r.mean_hrv, r.std_hrv) for r in stats.describe_groups(df, "g", "hrv").collect()}
     assert out["a"] == (2, 2.0, pytest.approx(math.sqrt(2)))
     assert out["b"] == (1, 5.0, None) and out[None] == (1, 2.0, None)
+
+
+def test_grouped_spearman_over_many_value_ranges(spark):
+    """Hundreds of distinct values per group take the multi-range ranking path."""
+    rnd = random.Random(17)
+    rows = []
+    for g in ("a", "b", "c"):
+        for _ in range(400):
+            x = rnd.randint(0, 600) / 4
+            rows.append((g, x, x * (1 if g != "b" else -1) + rnd.gauss(0, 40)))
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {r.g: r.rho for r in stats.spearman_test(df, "x", "y", "g").collect()}
+
+    def avg_ranks(v):
+        order = sorted(v)
+        first = {}
+        for i, a in enumerate(order):
+            first.setdefault(a, i + 1)
+        return [first[a] + (order.count(a) - 1) / 2 for a in v]
+
+    for g in ("a", "b", "c"):
+        xs = [x for gg, x, _ in rows if gg == g]
+        ys = [y for gg, _, y in rows if gg == g]
+        rx, ry = avg_ranks(xs), avg_ranks(ys)
+        mx, my = sum(rx) / len(rx), sum(ry) / len(ry)
+        sxy = sum((p - mx) * (q - my) for p, q in zip(rx, ry))
+        sxx = sum((p - mx) ** 2 for p in rx)
+        syy = sum((q - my) ** 2 for q in ry)
+        assert got[g] == pytest.approx(sxy / math.sqrt(sxx * syy), rel=1e-9)
