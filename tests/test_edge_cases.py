@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -271,3 +272,12 @@ def test_latest_reading_wins_and_repeats_collapse(spark):
     u1 = [r for r in out if r[0] == "U1"]
     assert u1 == [("U1", D(2024, 1, 1), 70, "senior", 7.0, 31, 200, 6, late)]
     assert sum(1 for r in out if r[0] is None) == 2
+
+
+def test_index_dimension_over_many_ranges(spark):
+    rnd = random.Random(8)
+    names = [f"縣{rnd.randint(0, 5000):05d}" for _ in range(900)] + [None, None]
+    dim = ranking.index_dimension(spark.createDataFrame([(n,) for n in names], "county string"), "county")
+    got = sorted((r.idx, r.county) for r in dim.collect())
+    distinct = sorted({n for n in names if n is not None})
+    assert got == [(i, n) for i, n in enumerate(distinct)] + [(len(distinct), None)]
