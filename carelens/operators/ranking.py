@@ -92,14 +92,17 @@ def average_rank(
     col: str,
     groups: tuple[str, ...] = (),
     ranges: int = DEFAULT_RANGES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Average rank of each distinct non-NULL value of ``col`` (ties share their mean rank).
 
     Returns one row per (groups, value): the value, ``n`` (its number of
     occurrences), ``avg_rank`` = values below + (n + 1) / 2, and
-    ``group_total``.
+    ``group_total``. With ``weight``, each input row stands for that many
+    occurrences (rows already reduced to value counts).
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(*groups, col).agg(F.count(F.lit(1)).alias("n"))
+    occurrences = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(col).isNotNull()).groupBy(*groups, col).agg(occurrences.cast("long").alias("n"))
     pos = value_positions(counts, col, "n", groups, ranges)
     return pos.withColumn("avg_rank", F.col("below") + (F.col("n") + F.lit(1)) / F.lit(2.0)).drop("below")
 

@@ -113,8 +113,11 @@ def correlation_report(merged: DataFrame) -> DataFrame:
 
 
 def density_fit_lines(merged: DataFrame) -> DataFrame:
-    """Least-squares line of each metric on bed density, with each county's fitted value."""
-    long = _long_metrics(merged).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    """Least-squares line of each metric on bed density, with each county's fitted value.
+
+    The county table is materialized first: the fit and the fitted values both read it.
+    """
+    long = _long_metrics(materialize(merged)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     fits = linear_fit(long, "x", "y", "metric").drop("n")
     return long.join(fits, "metric").select(
         "metric",
