@@ -38,6 +38,11 @@ class Warehouse:
         """Read a stored table; filters and projections reach the Parquet scan."""
         return self.spark.read.format(self.fmt).load(self.path(name))
 
+    def register_views(self, names: list[str]) -> None:
+        """Expose stored tables to ``spark.sql`` as temporary views of the same names."""
+        for name in names:
+            self.scan_table(name).createOrReplaceTempView(name)
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""

@@ -142,3 +142,10 @@ def test_single_line_reading_of_plain_extracts(spark, scratch_dir):
     files.land_csv(df, path)
     ok, why = rows_match(files.scan_csv(spark, path, schemas.HEALTH_READINGS, multi_line=False).collect(), rows)
     assert ok, why
+
+
+def test_stored_tables_as_sql_views(spark, scratch_dir):
+    wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.replace_table(spark.createDataFrame([("甲", 3), ("乙", 5)], "county string, beds int"), "gap_view_test")
+    wh.register_views(["gap_view_test"])
+    assert spark.sql("SELECT sum(beds) AS b FROM gap_view_test WHERE county = '乙'").first().b == 5
