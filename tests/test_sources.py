@@ -105,6 +105,10 @@ def test_layers_rebuild_and_rerun(spark, scratch_dir):
     assert counts["gold_ltc_health_cross"][1] == 11
     again = sorted(map(tuple, layers.refresh_layers(spark, landing, wh, ("gold",)).collect()))
     assert again == first
+    # A run stopped part-way leaves a stale table behind; rerunning the layer replaces it.
+    wh.replace_table(spark.createDataFrame([("stale", 1)], "county string, facility_count bigint"), "gold_ltc_gap")
+    recovered = sorted(map(tuple, layers.refresh_layers(spark, landing, wh, ("gold",)).collect()))
+    assert recovered == first
     assert sorted(map(tuple, layers.refresh_layers(spark, landing, wh).collect())) == first
 
 
