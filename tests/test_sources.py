@@ -7,9 +7,10 @@ import os
 
 import pytest
 
-from carelens.plans import layers, silver
+from carelens.plans import layers, population, silver
 from carelens.sources import files, schemas, tables
 from tests.compare import rows_match
+from tests.conftest import data_dir
 
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
 
@@ -153,3 +154,12 @@ def test_stored_tables_as_sql_views(spark, scratch_dir):
     wh.replace_table(spark.createDataFrame([("甲", 3), ("乙", 5)], "county string, beds int"), "gap_view_test")
     wh.register_views(["gap_view_test"])
     assert spark.sql("SELECT sum(beds) AS b FROM gap_view_test WHERE county = '乙'").first().b == 5
+
+
+def test_population_from_landed_census_csv(spark, scratch_dir):
+    census = spark.read.parquet(os.path.join(data_dir("odd"), "census_ages.parquet"))
+    path = os.path.join(scratch_dir, "census_csv")
+    files.land_csv(census, path)
+    from_csv = population.senior_population(files.read_census_csv(spark, path))
+    ok, why = rows_match(from_csv.collect(), population.senior_population(census).collect())
+    assert ok, why
