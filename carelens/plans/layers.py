@@ -8,6 +8,8 @@ run stopped part-way is recovered by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +44,39 @@ class Landing:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+def _run_together(tasks: list[Callable[[], object]]) -> None:
+    """Submit the independent table builds of one layer as concurrent Spark jobs.
+
+    Spark schedules jobs from several threads side by side, so one table's
+    stragglers do not leave the cluster idle. The first failure is raised
+    once every build has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    for f in futures:
+        f.result()
+
+
 def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> None:
     """Load each landing folder, with its fixed schema, into its bronze table as is."""
-    for table, (folder, schema) in LANDING.items():
-        warehouse.replace_table(scan_csv(spark, landing.path(folder), schema), table)
+    _run_together(
+        [
+            (lambda t=table, f=folder, s=schema: warehouse.replace_table(scan_csv(spark, landing.path(f), s), t))
+            for table, (folder, schema) in LANDING.items()
+        ]
+    )
 
 
 def build_silver(warehouse: Warehouse) -> None:
     """Clean the bronze readings and facilities into the silver tables."""
     raw_health = warehouse.scan_table("raw_health_records")
     raw_fac = warehouse.scan_table("raw_ltc_facilities")
-    warehouse.replace_table(silver.clean_health_records(raw_health), "stg_health_records")
-    warehouse.replace_table(silver.clean_facilities(raw_fac), "stg_ltc_facilities")
+    _run_together(
+        [
+            lambda: warehouse.replace_table(silver.clean_health_records(raw_health), "stg_health_records"),
+            lambda: warehouse.replace_table(silver.clean_facilities(raw_fac), "stg_ltc_facilities"),
+        ]
+    )
 
 
 def build_gold(warehouse: Warehouse) -> None:
@@ -61,9 +84,13 @@ def build_gold(warehouse: Warehouse) -> None:
     panel = warehouse.scan_table("stg_health_records")
     facilities = warehouse.scan_table("stg_ltc_facilities")
     population = warehouse.scan_table("raw_population")
-    warehouse.replace_table(gold.capacity_gap(facilities, population), "gold_ltc_gap")
-    warehouse.replace_table(gold.health_weekly(panel), "gold_health_weekly")
-    warehouse.replace_table(gold.health_capacity_cross(panel, facilities), "gold_ltc_health_cross")
+    _run_together(
+        [
+            lambda: warehouse.replace_table(gold.capacity_gap(facilities, population), "gold_ltc_gap"),
+            lambda: warehouse.replace_table(gold.health_weekly(panel), "gold_health_weekly"),
+            lambda: warehouse.replace_table(gold.health_capacity_cross(panel, facilities), "gold_ltc_health_cross"),
+        ]
+    )
 
 
 def layer_manifest(warehouse: Warehouse, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
