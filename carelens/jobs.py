@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import capacity, census, clean, panel, quality, ranking, stats
 from carelens.plans import analysis, gold, population, silver
-from carelens.plans.layers import Landing
+from carelens.plans.layers import Landing, run_together
 from carelens.sources.files import scan_csv, sink_csv
 from carelens.sources.schemas import CLEAN_FACILITIES, POPULATION
 from carelens.sources.tables import Warehouse, table_counts as count_tables
@@ -151,18 +151,28 @@ def health_capacity_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_checked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Store the two silver and three gold tables and return them as read back."""
+    """Store the two silver and three gold tables and return them as read back.
+
+    The tables of each layer are written as concurrent Spark jobs.
+    """
     wh = warehouse(spark, tables_dir)
-    panel_t = wh.replace_table(_panel(spark, tables_dir), "stg_health_records")
-    fac_t = wh.replace_table(_facilities(spark, tables_dir), "stg_ltc_facilities")
+    run_together(
+        [
+            lambda: wh.replace_table(_panel(spark, tables_dir), "stg_health_records"),
+            lambda: wh.replace_table(_facilities(spark, tables_dir), "stg_ltc_facilities"),
+        ]
+    )
+    panel_t, fac_t = wh.scan_table("stg_health_records"), wh.scan_table("stg_ltc_facilities")
     pop = _population(spark, tables_dir)
-    return {
-        "stg_health_records": panel_t,
-        "stg_ltc_facilities": fac_t,
-        "gold_ltc_gap": wh.replace_table(gold.capacity_gap(fac_t, pop), "gold_ltc_gap"),
-        "gold_health_weekly": wh.replace_table(gold.health_weekly(panel_t), "gold_health_weekly"),
-        "gold_ltc_health_cross": wh.replace_table(gold.health_capacity_cross(panel_t, fac_t), "gold_ltc_health_cross"),
-    }
+    run_together(
+        [
+            lambda: wh.replace_table(gold.capacity_gap(fac_t, pop), "gold_ltc_gap"),
+            lambda: wh.replace_table(gold.health_weekly(panel_t), "gold_health_weekly"),
+            lambda: wh.replace_table(gold.health_capacity_cross(panel_t, fac_t), "gold_ltc_health_cross"),
+        ]
+    )
+    names = ["stg_health_records", "stg_ltc_facilities", "gold_ltc_gap", "gold_health_weekly", "gold_ltc_health_cross"]
+    return {n: wh.scan_table(n) for n in names}
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class Landing:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _run_together(tasks: list[Callable[[], object]]) -> None:
+def run_together(tasks: list[Callable[[], object]]) -> None:
     """Submit the independent table builds of one layer as concurrent Spark jobs.
 
     Spark schedules jobs from several threads side by side, so one table's
@@ -59,7 +59,7 @@ def _run_together(tasks: list[Callable[[], object]]) -> None:
 
 def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> None:
     """Load each landing folder, with its fixed schema, into its bronze table as is."""
-    _run_together(
+    run_together(
         [
             (lambda t=table, f=folder, s=schema: warehouse.replace_table(scan_csv(spark, landing.path(f), s), t))
             for table, (folder, schema) in LANDING.items()
@@ -71,7 +71,7 @@ def build_silver(warehouse: Warehouse) -> None:
     """Clean the bronze readings and facilities into the silver tables."""
     raw_health = warehouse.scan_table("raw_health_records")
     raw_fac = warehouse.scan_table("raw_ltc_facilities")
-    _run_together(
+    run_together(
         [
             lambda: warehouse.replace_table(silver.clean_health_records(raw_health), "stg_health_records"),
             lambda: warehouse.replace_table(silver.clean_facilities(raw_fac), "stg_ltc_facilities"),
@@ -84,7 +84,7 @@ def build_gold(warehouse: Warehouse) -> None:
     panel = warehouse.scan_table("stg_health_records")
     facilities = warehouse.scan_table("stg_ltc_facilities")
     population = warehouse.scan_table("raw_population")
-    _run_together(
+    run_together(
         [
             lambda: warehouse.replace_table(gold.capacity_gap(facilities, population), "gold_ltc_gap"),
             lambda: warehouse.replace_table(gold.health_weekly(panel), "gold_health_weekly"),
