@@ -121,3 +121,60 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield own[np.concatenate(([True], own[1:] != own[:-1]))]
         else:
             yield sequence_codes(words[low:high], high - low) if high > low else np.zeros(0, np.uint64)
+
+
+def character_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Characters of the texts, block by block; no word is cut between blocks.
+
+    Each block gives the code points, which of them begin a word, which of
+    them belong to a word, and the place of the text that each belongs to.
+    """
+    lengths = np.diff(offsets)
+    for low, high in _blocks(data):
+        part = data[low:high]
+        leads = (part & 0xC0) != 0x80
+        codes = np.frombuffer(part.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+        top = np.searchsorted(offsets, high)
+        near = slice(max(0, np.searchsorted(offsets, low, "right") - 1), top)
+        cut = np.minimum(offsets[near] + lengths[near], high) - np.maximum(offsets[near], low)
+        owner = np.repeat(np.arange(near.start, near.stop), np.maximum(cut, 0))[leads]
+        inside = ~(_SEPARATOR[np.minimum(codes, 255)] & (codes < 128))
+        first = inside.copy()
+        first[1:] &= ~inside[:-1] | (owner[1:] != owner[:-1])
+        yield codes, first, inside, owner
+
+
+def _shape_codes() -> np.ndarray:
+    kinds = np.arange(256, dtype=np.uint64)
+    kinds[ord("a") : ord("z") + 1] = kinds[128:] = 1
+    kinds[ord("A") : ord("Z") + 1] = 2
+    kinds[ord("0") : ord("9") + 1] = 3
+    return mixed((kinds + np.uint64(1)) * _STEP)
+
+
+_SHAPE_CODES = _shape_codes()
+
+
+def word_shapes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A code for the surface of every word: its runs of small letters, capitals, digits and single marks."""
+    codes = [np.zeros(0, np.uint64)]
+    firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    for low, high in _blocks(data):
+        part = data[low:high]
+        inside = ~_SEPARATOR[part]
+        begin = inside.copy()
+        begin[1:] &= ~inside[:-1]
+        heads = firsts[np.searchsorted(firsts, low) : np.searchsorted(firsts, high)] - low
+        begin[heads] = inside[heads]
+        kinds = _SHAPE_CODES[part]
+        turn = begin | inside
+        turn[1:] &= begin[1:] | (kinds[1:] != kinds[:-1])
+        runs = np.flatnonzero(turn)
+        if not len(runs):
+            continue
+        starts = np.flatnonzero(begin[runs])
+        place = np.arange(len(runs)) - np.repeat(starts, np.diff(starts, append=len(runs)))
+        powers = np.full(int(place.max()) + 1, _STEP, np.uint64)
+        powers[0] = 1
+        codes.append(mixed(np.add.reduceat(kinds[runs] * np.cumprod(powers)[place], starts)))
+    return np.concatenate(codes)
