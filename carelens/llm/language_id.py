@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.sampling import in_bounded_sample
-from carelens.llm.text_arrays import character_blocks, text_bytes
+from carelens.llm.text_arrays import character_blocks, text_bytes, text_slices
 
 # Hash buckets of the n-grams; one more takes what is no n-gram.
 BUCKETS = 1 << 15
@@ -120,7 +120,10 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         if not model.languages:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        totals, lettered = model.scores(pa.array(texts, pa.large_string(), from_pandas=True))
+        scored = [model.scores(part) for part in text_slices(pa.array(texts, pa.large_string(), from_pandas=True))]
+        if not scored:
+            return pd.DataFrame({"lang_pred": [], "score": []})
+        totals, lettered = map(np.concatenate, zip(*scored))
         best = np.array(model.languages, object)[totals.argmax(1)]
         odds = np.exp((totals - totals.max(1, keepdims=True)) / LONGEST)
         return pd.DataFrame({"lang_pred": np.where(lettered, best, UNKNOWN), "score": np.where(lettered, 1 / odds.sum(1), 0.0)})

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.sampling import in_bounded_sample
-from carelens.llm.text_arrays import mixed, text_bytes, word_codes, word_shapes
+from carelens.llm.text_arrays import mixed, text_bytes, text_slices, word_codes, word_shapes
 
 TERMS = 2048
 DIMENSIONS = 48
@@ -30,6 +30,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def _term_weights(texts: pa.Array) -> Iterator[np.ndarray]:
     """Blocks of dampened term shares, one row per text; a text without words is a zero row."""
+    for part in text_slices(texts):
+        yield from _terms_of_slice(part)
+
+
+def _terms_of_slice(texts: pa.Array) -> Iterator[np.ndarray]:
     data, offsets = text_bytes(texts)
     words, bounds = word_codes(data, offsets)
     shapes = word_shapes(data, offsets)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes hashed at once; longer texts are cut at separators, so the working memory stays bounded.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -54,6 +54,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The column in parts of about 2 * BLOCK_BYTES, or of one longer text, so that working memory stays small."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + 2 * BLOCK_BYTES)))
+        yield texts[start:stop]
+        start = stop
+
+
 def _blocks(data: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about BLOCK_BYTES that end behind a separator (or where the data ends)."""
     start = 0
@@ -113,14 +124,15 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text of fewer than ``width`` words has its whole word sequence as its
     only shingle; one without words has none.
     """
-    words, bounds = word_codes(*text_bytes(texts), fold_case=True)
-    runs = sequence_codes(words, width)
-    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if high - low >= width:
-            own = np.sort(runs[low : high - width + 1])
-            yield own[np.concatenate(([True], own[1:] != own[:-1]))]
-        else:
-            yield sequence_codes(words[low:high], high - low) if high > low else np.zeros(0, np.uint64)
+    for part in text_slices(texts):
+        words, bounds = word_codes(*text_bytes(part), fold_case=True)
+        runs = sequence_codes(words, width)
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if high - low >= width:
+                own = np.sort(runs[low : high - width + 1])
+                yield own[np.concatenate(([True], own[1:] != own[:-1]))]
+            else:
+                yield sequence_codes(words[low:high], high - low) if high > low else np.zeros(0, np.uint64)
 
 
 def character_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 # Words remembered at once in a Python worker.
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 19
 
 
 class WordMemo:
