@@ -27,6 +27,10 @@ from carelens.sources.tables import materialize
 COUNT_BUCKETS = 1 << 18
 # Shingles of a group's members, about; larger groups are split.
 GROUP_SHINGLES = 1 << 17
+# Hashed bits that stand for a set's shingles when groups are compared by their unions.
+SKETCH_BITS = 1 << 12
+# Hashed ids that tell which documents' sets are worth gathering; others are dropped later by a join.
+ID_BITS = 1 << 23
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,54 +59,101 @@ def _identity(codes: np.ndarray) -> int:
 
 
 def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches], Batches]:
-    """Size, identity, group key and rarest shingles of each document's set."""
+    """Size, identity, group key, hashed bits and rarest shingles of each document's set.
+
+    A task gives the rarest shingles of equal sets only once.
+    """
 
     def sign(batches: Batches) -> Batches:
+        seen = set()
         for batch in batches:
-            sizes, sets, keys, rare = [], [], [], []
+            sizes, sets, keys, bits, rare = [], [], [], [], []
             for own in shingle_sets(batch.column(1), width):
-                sizes.append(len(own))
-                if not len(own):
-                    sets.append(0), keys.append(0), rare.append(own.view(np.int64))
-                    continue
                 codes = mixed(own)
-                sets.append(_identity(codes))
-                keys.append(int(codes.min().view(np.int64)))
-                first = len(own) + percent * len(own) // -100 + 1
-                order = np.lexsort((own, counts[(own % COUNT_BUCKETS).astype(np.int64)]))[:first]
-                rare.append(own[order].view(np.int64))
+                same = _identity(codes)
+                first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
+                order = np.lexsort((own, counts[(own % COUNT_BUCKETS).astype(np.int64)]))[:first] if first else []
+                seen.add(same)
+                held = np.zeros(SKETCH_BITS, bool)
+                held[(codes % SKETCH_BITS).astype(np.int64)] = True
+                sizes.append(len(own)), sets.append(same), keys.append(int(codes.min().view(np.int64)) if len(own) else 0)
+                bits.append(np.packbits(held).tobytes()), rare.append(own[order].view(np.int64) if first else own[:0].view(np.int64))
             bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.int64()), lists], ["id", "n", "same", "key", "rare"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()), lists]
+            yield pa.record_batch([batch.column(0), *columns], ["id", "n", "same", "key", "bits", "rare"])
 
     return sign
 
 
-def _grouped(members: DataFrame) -> DataFrame:
-    """Give each member its group: members of one key, split so that groups stay small."""
-    parts = members.groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
-    part = F.pmod(F.xxhash64(F.lit(1), "id"), F.col("parts"))
-    return members.join(parts, "key").select("id", "same", "n", "copies", "rare", F.xxhash64("key", part).alias("group"))
+def _grouped(signed: DataFrame) -> DataFrame:
+    """Give each set its group: the sets of one key, split where their shingles would be too many."""
+    sets = signed.select("key", "same", "n").distinct().groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    split = materialize(sets.where("parts > 1"))
+    part = F.pmod(F.xxhash64(F.lit(1), "same"), F.coalesce("parts", F.lit(1)))
+    return signed.join(split, "key", "left").withColumn("group", F.xxhash64("key", part)).drop("parts", "key")
+
+
+def _group_pairs(grouped: DataFrame) -> DataFrame:
+    """Pairs of groups with a rare shingle in common."""
+    rare = grouped.select("group", F.explode("rare").alias("shingle")).repartition("shingle").dropDuplicates(["shingle", "group"])
+    a, b = (rare.select("shingle", F.col("group").alias("group" + side)) for side in "ab")
+    return a.join(b, "shingle").where("groupa < groupb").select("groupa", "groupb").distinct()
+
 
+def _groups_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("groupa", "groupb")).alias("group")).distinct()
 
-def _group_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups that may hold a link: they share a rare shingle and have members of like sizes."""
-    rare = members.select("group", "n", F.explode("rare").alias("shingle"))
-    rare = materialize(rare.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high")))
-    a, b = (rare.select("shingle", *(F.col(c).alias(c + side) for c in ("group", "low", "high"))) for side in "ab")
-    like = (100 * F.col("higha") >= percent * F.col("lowb")) & (100 * F.col("highb") >= percent * F.col("lowa"))
-    across = a.join(b, "shingle").where((F.col("groupa") < F.col("groupb")) & like).select("groupa", "groupb").distinct()
-    within = members.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return across.unionByName(within.select(F.col("group").alias("groupa"), F.col("group").alias("groupb")))
 
+def _beside(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of groups with the members of both."""
+    a, b = (groups.select(F.col("group").alias("group" + side), F.col("members").alias(side)) for side in "ab")
+    return pairs.join(a, "groupa").join(b, "groupb").select("groupa", "groupb", "a", "b")
+
+
+def _bounder(percent: int) -> Callable[[Batches], Batches]:
+    """Keep pairs of groups of which a member of one may reach the threshold in the other.
+
+    A hashed bit that a member has and the other group's union lacks stands
+    for at least one shingle outside that union, so no link is lost.
+    """
+
+    def unpacked(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        rows = members.as_py()
+        held = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1)
+        return np.array([r["n"] for r in rows]), held
+
+    def keep(batches: Batches) -> Batches:
+        for batch in batches:
+            may = []
+            for left, right in zip(batch.column(2), batch.column(3)):
+                (sizes, held), (others, held_there) = unpacked(left), unpacked(right)
+                outside = np.bitwise_count(held & ~np.bitwise_or.reduce(held_there)).sum(1, dtype=np.int64)
+                like = (100 * sizes >= percent * others.min()) & (100 * others.max() >= percent * sizes)
+                may.append(bool((like & (100 * outside <= (100 - percent) * sizes)).any()))
+            yield pa.record_batch(batch.columns[:2], ["groupa", "groupb"]).filter(pa.array(may, pa.bool_()))
+
+    return keep
+
+
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash of an id, in a table of fixed size."""
+    word = F.expr(f"pmod(xxhash64(id), {ID_BITS}) div 32").alias("word")
+    words = ids.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(xxhash64(id), 32) as int)))").alias("bits")).toPandas()
+    table = np.zeros(ID_BITS // 32, np.uint32)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+
+
+def _collector(width: int, likely: np.ndarray) -> Callable[[Batches], Batches]:
+    """The whole sets of the documents whose ids are likely wanted."""
 
-def _collector(width: int) -> Callable[[Batches], Batches]:
     def collect(batches: Batches) -> Batches:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(4), width))
-            wanted = pa.array([same == _identity(mixed(own)) for own, same in zip(sets, batch.column(3).to_pylist())])
-            sets = pa.array([own.tobytes() for own in sets], pa.binary())
-            yield pa.record_batch([*batch.columns[:3], sets], ["group", "id", "copies", "shingles"]).filter(wanted)
+            batch = batch.filter(pa.array(likely[batch.column(2).to_numpy()]))
+            sets = list(shingle_sets(batch.column(1), width))
+            same = pa.array([_identity(mixed(own)) for own in sets], pa.int64())
+            yield pa.record_batch([batch.column(0), same, pa.array([own.tobytes() for own in sets], pa.binary())], ["id", "same", "shingles"])
 
     return collect
 
@@ -154,9 +205,9 @@ def _linker(percent: int) -> Callable[[Batches], Batches]:
     def link(batches: Batches) -> Batches:
         for batch in batches:
             for i in range(batch.num_rows):
-                same = batch.column(0)[i] == batch.column(1)[i]
-                left = _Group(batch.column(2)[i].as_py())
-                right = left if same else _Group(batch.column(3)[i].as_py())
+                same = not batch.column(1)[i].is_valid
+                left = _Group(batch.column(0)[i].as_py())
+                right = left if same else _Group(batch.column(1)[i].as_py())
                 shift = 0 if same else len(left.ids)
                 ids = left.ids if same else np.concatenate([left.ids, right.ids])
                 found = [right.linked(own, percent) for own in left.sets]
@@ -188,24 +239,35 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = _shingle_counts(texts, "text", width)
-    signed = materialize(texts.mapInArrow(_signer(counts, width, percent), "id long, n long, same long, key long, rare array<long>"))
-    some = signed.where("n > 0")
-    firsts = some.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    members = some.join(firsts, ["same", "id"]).dropDuplicates(["id", "same"])
-    members = materialize(_grouped(members))
-    pairs = materialize(_group_pairs(members, percent))
-    used = pairs.select(F.explode(F.array("groupa", "groupb")).alias("group")).distinct()
-    wanted = materialize(members.join(used, "group").select("group", "id", "copies", "same"))
-    matrix = texts.join(wanted, "id").select("group", "id", "copies", "same", "text")
-    matrix = matrix.mapInArrow(_collector(width), "group long, id long, copies long, shingles binary")
-    matrix = materialize(matrix.groupBy("group").agg(F.collect_list(F.struct("id", "copies", "shingles")).alias("members")))
-    a, b = (matrix.select(F.col("group").alias("group" + side), F.col("members").alias(side)) for side in "ab")
-    links = pairs.join(a, "groupa").join(b, "groupb").select("groupa", "groupb", "a", "b")
+    signed = materialize(texts.mapInArrow(_signer(counts, width, percent), "id long, n long, same long, key long, bits binary, rare array<long>"))
+    grouped = _grouped(signed.where("n > 0"))
+    firsts = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    members = materialize(grouped.select("same", "id", "n", "group").join(firsts, ["same", "id"]).distinct())
+
+    pairs = materialize(_group_pairs(grouped))
+    sketched = members.join(_groups_of(pairs), "group").join(signed.select("same", "id", "bits"), ["same", "id"])
+    sketches = sketched.groupBy("group").agg(F.collect_list(F.struct("n", "bits")).alias("members"))
+    pairs = materialize(_beside(pairs, sketches).mapInArrow(_bounder(percent), "groupa long, groupb long"))
+
+    several = members.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("group")
+    wanted = materialize(members.join(_groups_of(pairs).union(several).distinct(), "group").select("group", "same", "id", "copies"))
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("place")
+    sets = texts.select("id", "text", place).mapInArrow(_collector(width, _id_bits(wanted)), "id long, same long, shingles binary")
+    groups = sets.join(wanted, ["id", "same"]).groupBy("group").agg(F.collect_list(F.struct("id", "copies", "shingles")).alias("members"))
+    groups = materialize(groups)
+    within = groups.where(F.size("members") > 1).select(F.col("members").alias("a"), F.lit(None).cast(groups.schema["members"].dataType).alias("b"))
+    links = _beside(pairs, groups).select("a", "b").union(within)
     links = materialize(links.mapInArrow(_linker(percent), "a long, b long, links long"))
+
     reached = connected_components(links)
     totals = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     classes = firsts.join(reached, "id", "left").join(totals, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     found = signed.select("id", "n", F.when(F.col("n") > 0, F.col("same")).alias("same")).join(classes, "same", "left")
-    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return found.select(
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
