@@ -13,15 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.byte_pairs import decoded_bytes, encode_documents
 from carelens.llm.jaccard_join import similar_documents
 from carelens.llm.language_id import predicted_language, train_language_model
 from carelens.llm.packing import cut_documents, pack_pieces
+from carelens.llm.page_text import page_texts
 from carelens.llm.quality_neighbours import quality_score, train_quality_model
+from carelens.llm.quality_rules import apply_quality_rules, bucket_counts, log_ratios, trusted_texts
 from carelens.llm.sampling import held_out_fold
+from carelens.llm.shards import shuffled_shards
+from carelens.llm.topk_search import top_k_inner_products
 from carelens.sources.tables import materialize
 
 # From this score on, a document counts as one of good quality.
 GOOD_QUALITY = 0.7
+SHARDS = 40
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +71,46 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = cut_documents(docs, _vocabulary("byte_bpe_50k.json"))
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document after a full shuffle; the shards' row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    sharded = shuffled_shards(rows, "doc_id", SHARDS)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by integer inner product, of every hundredth embedding."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = top_k_inner_products(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-pair encoding of every document, with checksums of its ids and of the text decoded from them."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(_table(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it stays, given the labelled good documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    trusted = bucket_counts(trusted_texts(docs, _table(spark, tables_dir, "labels")))
+    ruled = apply_quality_rules(docs, log_ratios(trusted, bucket_counts(docs)))
+    return ruled.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, with its length in characters."""
+    texts = page_texts(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
