@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -74,7 +73,6 @@ def merge_bytes(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-@cache
 def _memo(path: str) -> WordMemo:
     ranks, split = load_ranks(path), regex.compile(SPLIT_PATTERN)
 
@@ -106,10 +104,10 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", t
 def decoded_bytes(ids: Column, ranks_file: str) -> Column:
     """The bytes that token ids stand for; null for null."""
 
-    @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
         ranks = load_ranks(ranks_file)
         tokens = dict(zip(ranks.values(), ranks))
-        return rows.map(lambda row: None if row is None else b"".join(map(tokens.__getitem__, np.frombuffer(row, "<u4").tolist())))
+        return pa.array([None if row is None else b"".join(map(tokens.__getitem__, np.frombuffer(row, "<u4").tolist())) for row in rows.to_pylist()], pa.binary())
 
     return decode(ids)

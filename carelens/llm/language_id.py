@@ -8,7 +8,6 @@ from functools import cache, reduce
 from operator import or_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,16 +115,18 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     scores go to the language that sorts first.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        if not model.languages:
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
-        scored = [model.scores(part) for part in text_slices(pa.array(texts, pa.large_string(), from_pandas=True))]
-        if not scored:
-            return pd.DataFrame({"lang_pred": [], "score": []})
-        totals, lettered = map(np.concatenate, zip(*scored))
-        best = np.array(model.languages, object)[totals.argmax(1)]
-        odds = np.exp((totals - totals.max(1, keepdims=True)) / LONGEST)
-        return pd.DataFrame({"lang_pred": np.where(lettered, best, UNKNOWN), "score": np.where(lettered, 1 / odds.sum(1), 0.0)})
+    names = np.array([*model.languages, UNKNOWN], object)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+        start = 0
+        for part in text_slices(texts) if model.languages else ():
+            totals, lettered = model.scores(part)
+            own = slice(start, start := start + len(part))
+            best[own] = np.where(lettered, totals.argmax(1), len(model.languages))
+            odds = np.exp((totals - totals.max(1, keepdims=True)) / LONGEST)
+            score[own] = np.where(lettered, 1 / odds.sum(1), 0.0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return predict(text.cast("string"))

@@ -24,12 +24,17 @@ SPACE = "\u0120"
 
 
 @cache
-def _memo(path: str) -> WordMemo:
+def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(path)
     loaded.encode_special_tokens = True
+    return loaded
+
+
+def _memo(path: str) -> WordMemo:
+    loaded = _tokenizer(path)
     begins = np.array([loaded.id_to_token(k)[:1] == SPACE for k in range(loaded.get_vocab_size())])
 
     def encode(text: str) -> bytes:

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,8 +120,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     all texts get the share of label 1 among the labelled texts (0.5 without any).
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(pa.array(texts, pa.large_string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
     return score(text.cast("string"))

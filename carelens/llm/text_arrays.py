@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes hashed at once; longer texts are cut at separators, so the working memory stays bounded.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,12 +55,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The column in parts of about 2 * BLOCK_BYTES, or of one longer text, so that working memory stays small."""
+    """The column in parts of about 4 * BLOCK_BYTES, or of one longer text, so that working memory stays small."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + 2 * BLOCK_BYTES)))
+        stop = max(start + 1, int(np.searchsorted(ends, before + 4 * BLOCK_BYTES)))
         yield texts[start:stop]
         start = stop
 
