@@ -94,11 +94,16 @@ def _grouped(signed: DataFrame) -> DataFrame:
     return signed.join(split, "key", "left").withColumn("group", F.xxhash64("key", part)).drop("parts", "key")
 
 
-def _group_pairs(grouped: DataFrame) -> DataFrame:
-    """Pairs of groups with a rare shingle in common."""
+def _group_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups with a rare shingle in common and members of like sizes."""
     rare = grouped.select("group", F.explode("rare").alias("shingle")).repartition("shingle").dropDuplicates(["shingle", "group"])
     a, b = (rare.select("shingle", F.col("group").alias("group" + side)) for side in "ab")
-    return a.join(b, "shingle").where("groupa < groupb").select("groupa", "groupb").distinct()
+    pairs = a.join(b, "shingle").where("groupa < groupb").select("groupa", "groupb").distinct()
+    sizes = grouped.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    for side in "ab":
+        pairs = pairs.join(sizes.select(*(F.col(c).alias(c + side) for c in sizes.columns)), "group" + side)
+    like = (100 * F.col("higha") >= percent * F.col("lowb")) & (100 * F.col("highb") >= percent * F.col("lowa"))
+    return pairs.where(like).select("groupa", "groupb")
 
 
 def _groups_of(pairs: DataFrame) -> DataFrame:
@@ -244,7 +249,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     members = materialize(grouped.select("same", "id", "n", "group").join(firsts, ["same", "id"]).distinct())
 
-    pairs = materialize(_group_pairs(grouped))
+    pairs = materialize(_group_pairs(grouped, percent))
     sketched = members.join(_groups_of(pairs), "group").join(signed.select("same", "id", "bits"), ["same", "id"])
     sketches = sketched.groupBy("group").agg(F.collect_list(F.struct("n", "bits")).alias("members"))
     pairs = materialize(_beside(pairs, sketches).mapInArrow(_bounder(percent), "groupa long, groupb long"))
