@@ -27,8 +27,8 @@ from carelens.sources.tables import materialize
 COUNT_BUCKETS = 1 << 18
 # Shingles of a group's members, about; larger groups are split.
 GROUP_SHINGLES = 1 << 17
-# Hashed bits that stand for a set's shingles when groups are compared by their unions.
-SKETCH_BITS = 1 << 12
+# Hashed bits stand for a set's shingles when groups are compared by their unions: twice as many bits as shingles, and at least 2 to this power.
+LEAST_SKETCH = 9
 # Hashed ids that tell which documents' sets are worth gathering; others are dropped later by a join.
 ID_BITS = 1 << 23
 
@@ -74,8 +74,8 @@ def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches],
                 first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
                 order = np.lexsort((own, counts[(own % COUNT_BUCKETS).astype(np.int64)]))[:first] if first else []
                 seen.add(same)
-                held = np.zeros(SKETCH_BITS, bool)
-                held[(codes % SKETCH_BITS).astype(np.int64)] = True
+                held = np.zeros(1 << max(LEAST_SKETCH, (2 * len(own)).bit_length()), bool)
+                held[(codes % len(held)).astype(np.int64)] = True
                 sizes.append(len(own)), sets.append(same), keys.append(int(codes.min().view(np.int64)) if len(own) else 0)
                 bits.append(np.packbits(held).tobytes()), rare.append(own[order].view(np.int64) if first else own[:0].view(np.int64))
             bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
@@ -123,17 +123,17 @@ def _bounder(percent: int) -> Callable[[Batches], Batches]:
     for at least one shingle outside that union, so no link is lost.
     """
 
-    def unpacked(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        rows = members.as_py()
-        held = np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8).reshape(len(rows), -1)
-        return np.array([r["n"] for r in rows]), held
+    def folded(rows: list[dict], size: int) -> np.ndarray:
+        return np.array([np.bitwise_or.reduce(np.frombuffer(r["bits"], np.uint8).reshape(-1, size)) for r in rows])
 
     def keep(batches: Batches) -> Batches:
         for batch in batches:
             may = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                (sizes, held), (others, held_there) = unpacked(left), unpacked(right)
-                outside = np.bitwise_count(held & ~np.bitwise_or.reduce(held_there)).sum(1, dtype=np.int64)
+                left, right = left.as_py(), right.as_py()
+                sizes, others = (np.array([r["n"] for r in rows]) for rows in (left, right))
+                size = min(len(r["bits"]) for r in (*left, *right))
+                outside = np.bitwise_count(folded(left, size) & ~np.bitwise_or.reduce(folded(right, size))).sum(1, dtype=np.int64)
                 like = (100 * sizes >= percent * others.min()) & (100 * others.max() >= percent * sizes)
                 may.append(bool((like & (100 * outside <= (100 - percent) * sizes)).any()))
             yield pa.record_batch(batch.columns[:2], ["groupa", "groupb"]).filter(pa.array(may, pa.bool_()))
