@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # Unicode space separators (general category Zs): U+0020, U+00A0, U+1680,
 # U+2000-U+200A, U+202F, U+205F and U+3000. Tabs and line breaks are not Zs.
-_ZS_EDGES = r"^\p{Zs}+|\p{Zs}+$"
+_ZS_EDGES = r"^\p{Zs}+|\p{Zs}+\z"
 
 # White space as Python's str.strip removes it: Zs plus tabs, line breaks,
 # vertical tab, form feed, file/group/record/unit separators, U+0085,
 # U+2028 and U+2029.
 _WS_CLASS = r"[\p{Zs}\t\n\u000B\f\r\u001C-\u001F\u0085\u2028\u2029]"
-_WS_EDGES = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
+_WS_EDGES = "^" + _WS_CLASS + "+|" + _WS_CLASS + r"+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def parse_count(c: Column | str, name: str) -> Column:
     digits = F.regexp_replace(_col(c), ",", "")
     return (
         F.when(digits.isNull() | (digits == ""), F.lit(0).cast("long"))
-        .when(digits.rlike(r"^[0-9]+$"), digits.cast("long"))
+        .when(digits.rlike(r"^[0-9]+\z"), digits.cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit(f"not a count in {name}: "), _col(c))))
         .cast("long")
     )

@@ -282,11 +282,11 @@ def silver_drop_audit(spark, d):
 
 def county_name_variants(spark, d):
     """County labels of the registry that name one county in different spellings."""
-    return analysis.county_name_variants(_facilities(spark, d))
+    return analysis.county_name_variants(facilities(spark, d))
 
 
 def weekly_coverage(spark, d):
-    """Per account and week, the days with an observed reading against the days on the panel."""
+    """Per account and week, the days with an observed reading against the calendar days."""
     return analysis.weekly_coverage(_panel(spark, d))
 
 

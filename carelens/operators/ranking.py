@@ -2,8 +2,7 @@
 
 A global rank over a whole column would pull every row into one task. Here
 the column is first reduced to one row per distinct value (with its count),
-the distinct values are cut into value ranges at boundaries sampled from
-the data, running counts are taken inside each range in parallel, and each
+the distinct values are dealt to tasks by value range, running counts are taken inside each range in parallel, and each
 range's offset (the count of all smaller ranges) is added back from a table
 with one row per range.
 """
@@ -15,60 +14,25 @@ from pyspark.sql import functions as F
 
 from carelens.sources.tables import materialize
 
-# Number of value ranges the distinct values are cut into.
-DEFAULT_RANGES = 64
-# Values sampled per range to place the boundaries.
-_SAMPLES_PER_RANGE = 16
-
-
-def _range_bounds(values: DataFrame, col: str, ranges: int, seed: int = 7) -> list:
-    """Sorted boundaries that cut the distinct values into about ``ranges`` ranges.
-
-    Only a bounded sample (about ``ranges * 16`` values) reaches the driver.
-    """
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    n = distinct.count()
-    if n <= ranges:
-        return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / n)
-    sample = [r[0] for r in distinct.sample(False, fraction, seed).orderBy(col).collect()]
-    step = max(1, len(sample) // ranges)
-    return sorted(set(sample[step::step]))
-
-
-def _range_id(col: str, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(col)))
-
 
 def value_positions(
     counts: DataFrame,
     value: str,
     weight: str,
     groups: tuple[str, ...] = (),
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """For one row per (groups, value) with ``weight`` copies, add positions.
 
     Adds ``below`` (total weight of smaller values in the same group) and
     ``group_total`` (total weight of the group). NULL values are not ranked
-    and must be filtered out first.
+    and must be filtered out first. There are as many value ranges as
+    ``ranges`` says, or else as the session has shuffle partitions.
     """
     counts = materialize(counts)
-    bounds = _range_bounds(counts, value, ranges)
-    if not bounds:
-        # At most ``ranges`` distinct values: rank them in one window per group.
-        before = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.withColumns(
-            {
-                "below": F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"),
-                "group_total": F.sum(weight).over(Window.partitionBy(*groups)).cast("long"),
-            }
-        )
-    parts = list(groups) + ["_range"]
-    ranged = counts.withColumn("_range", _range_id(value, bounds))
+    ordered = counts.repartitionByRange(ranges, value) if ranges else counts.repartitionByRange(value)
+    ranged = materialize(ordered.withColumn("_range", F.spark_partition_id()))
+    parts = [*groups, "_range"]
     before = Window.partitionBy(*parts).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below_in_range", F.coalesce(F.sum(weight).over(before), F.lit(0)))
     totals = ranged.groupBy(*parts).agg(F.sum(weight).alias("_range_total"))
@@ -91,7 +55,7 @@ def average_rank(
     df: DataFrame,
     col: str,
     groups: tuple[str, ...] = (),
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Average rank of each distinct non-NULL value of ``col`` (ties share their mean rank).
@@ -107,7 +71,7 @@ def average_rank(
     return pos.withColumn("avg_rank", F.col("below") + (F.col("n") + F.lit(1)) / F.lit(2.0)).drop("below")
 
 
-def index_dimension(df: DataFrame, col: str = "county", ranges: int = DEFAULT_RANGES) -> DataFrame:
+def index_dimension(df: DataFrame, col: str = "county", ranges: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` from 0 in code-point order, NULL last."""
     distinct = materialize(df.select(col).distinct().withColumn("_one", F.lit(1)))
     ranked = value_positions(distinct.where(F.col(col).isNotNull()), col, "_one", (), ranges)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import exact_mean, strip_white_space
 from carelens.operators.capacity import classify_tiers
+from carelens.operators.panel import STUDY_CALENDAR, Calendar
 from carelens.operators.ranking import exact_median, value_positions
 from carelens.operators.stats import linear_fit, pearson_test, spearman_test
 from carelens.sources.tables import materialize
@@ -149,20 +150,21 @@ def county_name_variants(facilities: DataFrame) -> DataFrame:
     )
 
 
-def weekly_coverage(panel: DataFrame) -> DataFrame:
-    """Per account and week: days on the panel, days with an observed reading, and their ratio.
+def weekly_coverage(panel: DataFrame, calendar: Calendar = STUDY_CALENDAR) -> DataFrame:
+    """Per account and week: calendar days, days with an observed reading, and their ratio.
 
-    ``calendar_days`` counts the days the panel holds for the account in that
-    week (an edge week of the calendar has fewer, and a day with only
-    out-of-range readings has no panel row).
+    ``calendar_days`` counts the days of the week inside the calendar, also
+    those whose readings were all out of range and so are not on the panel.
 
     Days are first reduced to one row per account-day (combined map-side, so a
     busy account's many readings per day cost one row), then counted per week.
     """
     days = panel.groupBy("user_id", "date").agg(F.max((~F.col("is_imputed")).cast("int")).alias("_observed"))
-    return days.groupBy("user_id", F.trunc("date", "week").alias("week_start")).agg(
-        F.count(F.lit(1)).cast("long").alias("calendar_days"),
-        F.sum("_observed").cast("long").alias("observed_days"),
+    first = F.greatest("week_start", F.lit(calendar.start))
+    end = F.least(F.date_add("week_start", 7), F.date_add(F.lit(calendar.start), calendar.days))
+    weeks = days.groupBy("user_id", F.trunc("date", "week").alias("week_start")).agg(F.sum("_observed").cast("long").alias("observed_days"))
+    return weeks.select(
+        "user_id", "week_start", F.datediff(end, first).cast("long").alias("calendar_days"), "observed_days"
     ).withColumn("coverage", F.col("observed_days") / F.col("calendar_days"))
 
 

@@ -58,10 +58,13 @@ def run_together(tasks: list[Callable[[], object]]) -> None:
 
 
 def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> None:
-    """Load each landing folder, with its fixed schema, into its bronze table as is."""
+    """Load each landing folder, with its fixed schema, into its bronze table as is.
+
+    Only facility texts may hold line breaks, so the other files are split across tasks.
+    """
     run_together(
         [
-            (lambda t=table, f=folder, s=schema: warehouse.replace_table(scan_csv(spark, landing.path(f), s), t))
+            (lambda t=table, f=folder, s=schema: warehouse.replace_table(scan_csv(spark, landing.path(f), s, multi_line=s is CARE_FACILITIES), t))
             for table, (folder, schema) in LANDING.items()
         ]
     )

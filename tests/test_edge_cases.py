@@ -281,3 +281,12 @@ def test_index_dimension_over_many_ranges(spark):
     got = sorted((r.idx, r.county) for r in dim.collect())
     distinct = sorted({n for n in names if n is not None})
     assert got == [(i, n) for i, n in enumerate(distinct)] + [(len(distinct), None)]
+
+
+def test_labels_and_counts_that_end_in_a_line_break(spark):
+    from carelens.functions import text
+
+    row = spark.createDataFrame([(" A \n",)], "v string").select(text.strip_space_separators("v").alias("v")).first()
+    assert row.v == "A \n"
+    with pytest.raises(Exception, match="not a count"):
+        spark.createDataFrame([("1234\n",)], "v string").select(text.parse_count("v", "total")).collect()

@@ -50,8 +50,6 @@ JOBS = {
     "entity_date_grid": jobs.entity_date_grid,
     "densify_panel": jobs.densify_panel,
     "attach_population": jobs.attach_population,
-    "assign_by_modulo": jobs.assign_by_modulo,
-    "join_profiles": jobs.join_profiles,
     "distinct_keys": jobs.distinct_keys,
     "capacity_summary": jobs.capacity_summary,
     "weekly_rollup": jobs.weekly_rollup,

@@ -190,3 +190,19 @@ def test_grouped_spearman_over_many_value_ranges(spark):
         sxx = sum((p - mx) ** 2 for p in rx)
         syy = sum((q - my) ** 2 for q in ry)
         assert got[g] == pytest.approx(sxy / math.sqrt(sxx * syy), rel=1e-9)
+
+
+@pytest.mark.parametrize("constant", [1.0, 6.3, 53.0])
+def test_constant_columns_have_no_statistics(spark, constant):
+    """Equal values in several partitions: their merged variance may be a little over 0."""
+    rows = [(g, constant + (10 if g == "b" else 0), float(i)) for i in range(196) for g in "ab"]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(4)
+    assert {r.r for r in stats.pearson_test(df, "x", "y", "g").collect()} == {None}
+    assert {(r.slope, r.intercept) for r in stats.linear_fit(df, "x", "y", "g").collect()} == {(None, None)}
+    welch = stats.welch_ttest(df, "x", "g", "a", "b").first()
+    assert (welch.t_stat, welch.df, welch.p_value, welch.verdict) == (None, None, None, None)
+
+
+def test_ranks_over_more_than_64_ranges(spark):
+    got = ranking.average_rank(spark.range(5000).selectExpr("id * 7 % 5000 as v"), "v", ranges=100)
+    assert all(r.avg_rank == r.v + 1 for r in got.collect())
