@@ -27,7 +27,7 @@ from carelens.sources.tables import materialize
 COUNT_BUCKETS = 1 << 18
 # Shingles of a group's members, about; larger groups are split.
 GROUP_SHINGLES = 1 << 17
-# Hashed bits stand for a set's shingles when groups are compared by their unions: twice as many bits as shingles, and at least 2 to this power.
+# Hashed bits stand for a set's shingles when groups are compared by their unions: one to two bits for each shingle, and at least 2 to this power.
 LEAST_SKETCH = 9
 # Hashed ids that tell which documents' sets are worth gathering; others are dropped later by a join.
 ID_BITS = 1 << 23
@@ -58,6 +58,17 @@ def _identity(codes: np.ndarray) -> int:
     return int(mixed(np.array([codes.sum() + np.uint64(len(codes))])).view(np.int64)[0])
 
 
+def _packed(own: np.ndarray) -> bytes:
+    """The upper five bytes of each code: two sets of 10,000 shingles then agree by chance in 0.0001 of them."""
+    return own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(own: bytes) -> np.ndarray:
+    codes = np.zeros((len(own) // 5, 8), np.uint8)
+    codes[:, 3:] = np.frombuffer(own, np.uint8).reshape(-1, 5)
+    return codes.view("<u8").ravel()
+
+
 def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches], Batches]:
     """Size, identity, group key, hashed bits and rarest shingles of each document's set.
 
@@ -74,10 +85,10 @@ def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches],
                 first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
                 order = np.lexsort((own, counts[(own % COUNT_BUCKETS).astype(np.int64)]))[:first] if first else []
                 seen.add(same)
-                held = np.zeros(1 << max(LEAST_SKETCH, (2 * len(own)).bit_length()), bool)
+                held = np.zeros(1 << max(LEAST_SKETCH, len(own).bit_length()), bool)
                 held[(codes % len(held)).astype(np.int64)] = True
                 sizes.append(len(own)), sets.append(same), keys.append(int(codes.min().view(np.int64)) if len(own) else 0)
-                bits.append(np.packbits(held).tobytes()), rare.append(own[order].view(np.int64) if first else own[:0].view(np.int64))
+                bits.append(np.packbits(held).tobytes()), rare.append((own[order] >> np.uint64(24)).view(np.int64) if first else own[:0].view(np.int64))
             bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
             columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()), lists]
@@ -91,7 +102,7 @@ def _grouped(signed: DataFrame) -> DataFrame:
     sets = signed.select("key", "same", "n").distinct().groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
     split = materialize(sets.where("parts > 1"))
     part = F.pmod(F.xxhash64(F.lit(1), "same"), F.coalesce("parts", F.lit(1)))
-    return signed.join(split, "key", "left").withColumn("group", F.xxhash64("key", part)).drop("parts", "key")
+    return signed.join(split, "key", "left").withColumn("group", F.shiftrightunsigned(F.xxhash64("key", part), 24)).drop("parts", "key")
 
 
 def _group_pairs(grouped: DataFrame, percent: int) -> DataFrame:
@@ -158,7 +169,7 @@ def _collector(width: int, likely: np.ndarray) -> Callable[[Batches], Batches]:
             batch = batch.filter(pa.array(likely[batch.column(2).to_numpy()]))
             sets = list(shingle_sets(batch.column(1), width))
             same = pa.array([_identity(mixed(own)) for own in sets], pa.int64())
-            yield pa.record_batch([batch.column(0), same, pa.array([own.tobytes() for own in sets], pa.binary())], ["id", "same", "shingles"])
+            yield pa.record_batch([batch.column(0), same, pa.array([_packed(own) for own in sets], pa.binary())], ["id", "same", "shingles"])
 
     return collect
 
@@ -170,7 +181,7 @@ class _Group:
         members = list({(m["id"], m["shingles"]): m for m in members}.values())
         self.ids = np.array([m["id"] for m in members], np.int64)
         self.copies = np.array([m["copies"] for m in members], np.int64)
-        self.sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
+        self.sets = [_unpacked(m["shingles"]) for m in members]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
         everything = np.concatenate(self.sets)
         order = np.argsort(everything, kind="stable")
