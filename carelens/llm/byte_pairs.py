@@ -73,6 +73,7 @@ def merge_bytes(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+@cache
 def _memo(path: str) -> WordMemo:
     ranks, split = load_ranks(path), regex.compile(SPLIT_PATTERN)
 
