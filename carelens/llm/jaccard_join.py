@@ -27,6 +27,8 @@ from carelens.sources.tables import materialize
 COUNT_BUCKETS = 1 << 18
 # Shingles of a group's members, about; larger groups are split.
 GROUP_SHINGLES = 1 << 17
+# Shingles of the sets that are compared at once, about: groups that pair with each other are compared together.
+BLOCK_SHINGLES = 1 << 18
 # Hashed bits stand for a set's shingles when groups are compared by their unions: one to two bits for each shingle, and at least 2 to this power.
 LEAST_SKETCH = 9
 # Hashed ids that tell which documents' sets are worth gathering; others are dropped later by a join.
@@ -69,6 +71,12 @@ def _unpacked(own: bytes) -> np.ndarray:
     return codes.view("<u8").ravel()
 
 
+def _group_key(codes: np.ndarray, spread: np.ndarray) -> int:
+    """The least code of the rarer half of a set, and the step of its size: unlike documents that share a passage stay apart."""
+    rarer = codes[spread <= np.partition(spread, len(spread) // 2)[len(spread) // 2]]
+    return int((rarer.min() + np.uint64(4 * np.log2(len(codes)))).view(np.int64))
+
+
 def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches], Batches]:
     """Size, identity, group key, hashed bits and rarest shingles of each document's set.
 
@@ -83,11 +91,12 @@ def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches],
                 codes = mixed(own)
                 same = _identity(codes)
                 first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
-                order = np.lexsort((own, counts[(own % COUNT_BUCKETS).astype(np.int64)]))[:first] if first else []
+                spread = counts[(own % COUNT_BUCKETS).astype(np.int64)]
+                order = np.lexsort((own, spread))[:first] if first else []
                 seen.add(same)
                 held = np.zeros(1 << max(LEAST_SKETCH, len(own).bit_length()), bool)
                 held[(codes % len(held)).astype(np.int64)] = True
-                sizes.append(len(own)), sets.append(same), keys.append(int(codes.min().view(np.int64)) if len(own) else 0)
+                sizes.append(len(own)), sets.append(same), keys.append(_group_key(codes, spread) if len(own) else 0)
                 bits.append(np.packbits(held).tobytes()), rare.append((own[order] >> np.uint64(24)).view(np.int64) if first else own[:0].view(np.int64))
             bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
@@ -152,6 +161,22 @@ def _bounder(percent: int) -> Callable[[Batches], Batches]:
     return keep
 
 
+def _merged(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join groups that pair with each other into larger ones: ``group`` and the group it is ``now`` in.
+
+    Near copies of one text lie in many groups, each paired with all others.
+    Groups gather under the smallest one that they pair with, in parts of
+    bounded size, so a set moves once for each part and not for each pair.
+    """
+    both = pairs.select("groupa", "groupb").union(pairs.select("groupb", "groupa"))
+    heads = both.groupBy(F.col("groupa").alias("group")).agg(F.min("groupb").alias("head"))
+    sizes = sets.groupBy("group").agg(F.sum("n").alias("n")).join(heads, "group", "left")
+    sizes = materialize(sizes.select("group", "n", F.least("head", "group").alias("head")))
+    parts = sizes.groupBy("head").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    part = F.pmod(F.xxhash64(F.lit(2), "group"), "parts")
+    return materialize(sizes.join(parts, "head").select("group", F.shiftrightunsigned(F.xxhash64("head", part), 24).alias("now")))
+
+
 def _id_bits(ids: DataFrame) -> np.ndarray:
     """A bit for each hash of an id, in a table of fixed size."""
     word = F.expr(f"pmod(xxhash64(id), {ID_BITS}) div 32").alias("word")
@@ -266,7 +291,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = materialize(_beside(pairs, sketches).mapInArrow(_bounder(percent), "groupa long, groupb long"))
 
     several = members.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("group")
-    wanted = materialize(members.join(_groups_of(pairs).union(several).distinct(), "group").select("group", "same", "id", "copies"))
+    wanted = members.join(_groups_of(pairs).union(several).distinct(), "group")
+    merged = _merged(pairs, wanted)
+    wanted = materialize(wanted.join(merged, "group").select(F.col("now").alias("group"), "same", "id", "copies"))
+    for side in "ab":
+        now = merged.select(F.col("group").alias("group" + side), F.col("now").alias("now" + side))
+        pairs = pairs.join(now, "group" + side)
+    pairs = pairs.where("nowa <> nowb").select(F.least("nowa", "nowb").alias("groupa"), F.greatest("nowa", "nowb").alias("groupb")).distinct()
     place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)).alias("place")
     sets = texts.select("id", "text", place).mapInArrow(_collector(width, _id_bits(wanted)), "id long, same long, shingles binary")
     groups = sets.join(wanted, ["id", "same"]).groupBy("group").agg(F.collect_list(F.struct("id", "copies", "shingles")).alias("members"))
