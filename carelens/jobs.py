@@ -122,6 +122,11 @@ def senior_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_csv(spark, path, POPULATION)
 
 
+def senior_population_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and 65-plus population per county and census year."""
+    return population.senior_population_by_year(census_ages(spark, tables_dir))
+
+
 def clean_health_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense daily panel, stored as ``stg_health_records``."""
     return warehouse(spark, tables_dir).replace_table(_panel(spark, tables_dir), "stg_health_records")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LANDING = {
 }
 
 BRONZE = ("raw_health_records", "raw_ltc_facilities", "raw_population")
+# Readings that arrive as a stream, beside those loaded from the landing folder.
+STREAMED_READINGS = "raw_health_arrivals"
 SILVER = ("stg_health_records", "stg_ltc_facilities")
 GOLD = ("gold_ltc_gap", "gold_health_weekly", "gold_ltc_health_cross")
 LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
@@ -70,9 +73,25 @@ def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse) ->
     )
 
 
+def bronze_readings(warehouse: Warehouse) -> DataFrame:
+    """All bronze readings: those loaded from the landing folder and, if any, those streamed in.
+
+    Streamed readings have a table of their own, since a folder that a stream
+    writes shows readers only what that stream has committed.
+    """
+    loaded = warehouse.scan_table("raw_health_records")
+    try:
+        streamed = warehouse.spark.read.schema(HEALTH_READINGS).parquet(warehouse.path(STREAMED_READINGS))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return loaded
+    return loaded.unionByName(streamed)
+
+
 def build_silver(warehouse: Warehouse) -> None:
     """Clean the bronze readings and facilities into the silver tables."""
-    raw_health = warehouse.scan_table("raw_health_records")
+    raw_health = bronze_readings(warehouse)
     raw_fac = warehouse.scan_table("raw_ltc_facilities")
     run_together(
         [

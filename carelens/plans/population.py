@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from carelens.functions import parse_count
 from carelens.operators.census import SENIOR_AGE_COLUMNS, select_keyed_rows, sum_column_band
 
-# Calendar year of the census rows kept (ROC year 113).
+# Calendar year of the census that the capacity gap uses.
 CENSUS_YEAR = 2024
+# Census labels count years from 1912 as year 1.
+FIRST_YEAR = 1911
 
 
-def senior_population(census: DataFrame, year: int = CENSUS_YEAR) -> DataFrame:
-    """One row of total and 65-plus population per annual both-sexes county row.
-
-    A narrow projection over the census: no shuffle. A county listed twice
-    appears twice; the year is a constant of the extract.
-    """
-    keyed = select_keyed_rows(census)
+def _populations(keyed: DataFrame) -> DataFrame:
     counted = sum_column_band(keyed, SENIOR_AGE_COLUMNS, "senior_population_65plus")
     return counted.select(
         "county",
-        F.lit(year).cast("long").alias("year"),
+        (F.regexp_extract("label", "^[0-9]+", 0).cast("long") + FIRST_YEAR).alias("year"),
         parse_count("total", "total").alias("total_population"),
         F.col("senior_population_65plus").cast("long").alias("senior_population_65plus"),
     )
+
+
+def senior_population(census: DataFrame, year: int = CENSUS_YEAR) -> DataFrame:
+    """One row of total and 65-plus population per annual both-sexes county row of ``year``.
+
+    A narrow projection over the census: no shuffle. A county listed twice
+    appears twice.
+    """
+    return _populations(select_keyed_rows(census, prefix=f"{year - FIRST_YEAR}年/"))
+
+
+def senior_population_by_year(census: DataFrame) -> DataFrame:
+    """The same for every census year, so that users can pick one year or compare them."""
+    return _populations(select_keyed_rows(census, prefix="").where(F.col("label").rlike("^[0-9]{1,3}年/")))

@@ -199,6 +199,16 @@ def test_census_row_to_population(spark):
     assert [tuple(r) for r in out] == [("甲市", 2024, 1200, 105)]
 
 
+def test_census_years_stay_apart(spark):
+    names = census_schema().fieldNames()
+    labels = ["113年/ 甲市/ 性別總計", " 112年/ 甲市/ 性別總計\u3000", "112年/ 甲市/ 男", "112年 12月/ 甲市/ 性別總計", "112年/ 區域別總計/ 性別總計", "年/ 甲市/ 性別總計"]
+    rows = [dict.fromkeys(names) | {"area_label": label, "total": f"{i},000", "age_65": str(i)} for i, label in enumerate(labels, 1)]
+    df = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], census_schema())
+    out = population.senior_population_by_year(df).orderBy("year").collect()
+    assert [tuple(r) for r in out] == [("甲市", 2023, 2000, 2), ("甲市", 2024, 1000, 1)]
+    assert [tuple(r) for r in population.senior_population(df, 2023).collect()] == [("甲市", 2023, 2000, 2)]
+
+
 def test_count_text_that_is_not_a_number_fails(spark):
     df = spark.createDataFrame([("x", "12a")], "area_label string, total string")
     with pytest.raises(Exception):
