@@ -13,8 +13,9 @@ class WordMemo:
 
     That holds for byte-level vocabularies whose split pattern lets a word
     take the one space before it. Such a space always starts a new match, so
-    the text may be cut there. Texts with spaces at their ends or next to each
-    other are encoded whole, as runs of spaces share tokens.
+    the text may be cut there. Texts with spaces at their ends or beside other
+    white space, such as no-break spaces, are encoded whole, as runs of white
+    space share tokens.
     """
 
     def __init__(self, encode: Callable[[str], bytes], encode_words: Callable[[list[str]], list[bytes]]):
@@ -31,13 +32,16 @@ class WordMemo:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         split = [text.split(" ") for text in texts]
-        missing = {word for words in split if "" not in words for word in words[1:]}.difference(self.known)
+        missing = [word for word in {word for words in split for word in words[1:]}.difference(self.known) if word and word == word.strip()]
         if missing:
-            self.known.update(zip(missing, self.encode_words([f" {word}" for word in missing])))
+            self.known.update(zip(missing, self.encode_words([f" {word}" for word in missing]), strict=True))
         found = []
         for text, words in zip(texts, split):
-            if "" in words:
-                found.append(self.encode(text))
-            else:
-                found.append(self.encode(words[0]) + b"".join(map(self.known.__getitem__, words[1:])))
+            if words[0] == words[0].strip() and (words[0] or len(words) == 1):
+                try:
+                    found.append(self.encode(words[0]) + b"".join(map(self.known.__getitem__, words[1:])))
+                    continue
+                except KeyError:
+                    pass
+            found.append(self.encode(text))
         return found

@@ -124,6 +124,20 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_pieces(cut_documents(docs.where("false"), vocabulary("byte_bpe_50k.json"))).count() == 0
 
 
+def test_tokens_reach_over_spaces_beside_other_white_space(spark):
+    blanks = ["\u00a0", "\u00a0\u00a0", "\u2003", "\u3000", "\n", "\t", "\x85", "\x1c"]
+    rng = random.Random(8)
+    texts = ["a \u00a0 \u00a0 b", "\u00a0 \u00a0\u00a0 c d", "a\u00a0 \u00a0b", *(" ".join(rng.choices([*blanks, "x", "yes\n", "\u00a0no", "b,"], k=9)) for _ in range(300))]
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    known = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(ranks), special_tokens={})
+    docs = documents(spark, texts).coalesce(1)
+    for r in cut_documents(docs, vocabulary("byte_bpe_50k.json")).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*known.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+    for r in encode_documents(docs, ranks).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == public.encode_ordinary(texts[r.doc_id])
+
+
 def test_byte_pairs_equal_the_public_encoder(spark):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
