@@ -197,3 +197,14 @@ def test_article_text_without_the_rest(spark):
     rows = [(i, f"https://h{i % 2}.example.com/{i}", page, "x") for i in range(6)] + [(7, None, None, ""), (8, "x", "plain", ""), (9, "", "<div>a</div><footer>b</footer>", "")]
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got == {**{i: "Head & more\nOne two three four\na < b" for i in range(6)}, 7: "", 8: "plain", 9: "a"}
+
+
+def test_names_around_the_article_do_not_drop_it(spark):
+    kinds = [
+        "<body class='single-post has-sidebar'><article class='social-science'><p>{}</p><div class='ad'>Buy</div></article>",
+        "<body class='sidebar'><div class='post comments-open'><p>{}</p></div><div id='sidebar'>Buy</div>",
+        "<body><div class='social'><article class='related'><p>{}</p><div class='share'>Buy</div></article></div>",
+    ]
+    rows = [(3 * i + k, f"https://h{k}.example.com/{i}", f"<html>{kind.format(f'Text {i}')}</body></html>") for i in range(4) for k, kind in enumerate(kinds)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {3 * i + k: f"Text {i}" for i in range(4) for k in range(3)}
