@@ -20,6 +20,8 @@ BUCKETS = 1 << 15
 # Longest n-gram, in characters.
 LONGEST = 3
 UNKNOWN = "und"
+# Texts whose n-grams' mean log-probability is lower than usual by more than this are in no learned language. Related languages differ by 2 to 4.
+FAR = 2.0
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORD_START = np.uint64(1 << 21)
@@ -55,10 +57,11 @@ def _ngram_buckets(codes: np.ndarray, first: np.ndarray, inside: np.ndarray) ->
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of the n-gram buckets, one row per language."""
+    """Log-probabilities of the n-gram buckets, one row per language, and their usual mean in texts of each."""
 
     languages: list[str]
     log_probs: np.ndarray
+    usual: np.ndarray
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood per text and language, and which texts have a letter."""
@@ -83,7 +86,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     log_probs = np.zeros((len(languages), BUCKETS + 1))
     if not languages:
-        return LanguageModel(languages, log_probs)
+        return LanguageModel(languages, log_probs, np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), BUCKETS + 1), np.int64)
@@ -101,8 +104,11 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros((len(languages), BUCKETS))
     counts[found["lang"].to_numpy(np.int64), found["bucket"].to_numpy(np.int64)] = found["n"]
-    log_probs[:, :BUCKETS] = np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * BUCKETS))
-    return LanguageModel(languages, log_probs)
+    total = counts.sum(1, keepdims=True)
+    log_probs[:, :BUCKETS] = np.log((counts + 0.5) / (total + 0.5 * BUCKETS))
+    # What each n-gram gets from all the others, as one of a new text would.
+    unseen = np.log((np.maximum(counts - 1, 0) + 0.5) / (np.maximum(total - 1, 0) + 0.5 * BUCKETS))
+    return LanguageModel(languages, log_probs, (counts * unseen).sum(1) / np.maximum(total[:, 0], 1))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
@@ -130,3 +136,20 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
     return predict(text.cast("string"))
+
+
+def in_learned_language(text: Column, model: LanguageModel) -> Column:
+    """Whether each whole text has letters and n-grams about as likely as usual in one of the model's languages.
+
+    Words with digits, such as codes and addresses, say nothing about the language.
+    """
+    excess = model.log_probs - model.usual[:, None] + FAR
+    excess[:, BUCKETS] = 0
+    fit = LanguageModel(model.languages, excess, model.usual)
+
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *(fit.scores(part)[0].max(1, initial=-np.inf) >= 0 for part in text_slices(texts))]))
+
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return text.rlike(r"\p{L}") & fits(F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", " "))
