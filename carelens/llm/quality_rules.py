@@ -13,8 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.sampling import in_bounded_sample
-
 BUCKETS = 8192
 # Mean log-ratio per n-gram from which on a text is kept.
 LEAST_RATIO = -0.05
@@ -83,10 +81,9 @@ def log_ratios(trusted: dict[int, int], raw: dict[int, int]) -> list[float]:
     ]
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", size: int = 4000) -> DataFrame:
-    """A bounded sample of ``size`` documents labelled 1; its ids are few enough to broadcast."""
-    good = labels.where((F.col(label_col) == 1) & F.col(id_col).isNotNull()).select(id_col)
-    return docs.join(F.broadcast(good.where(in_bounded_sample(good, id_col, size)).distinct()), id_col, "left_semi")
+def trusted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+    """All documents labelled 1."""
+    return docs.join(labels.where(F.col(label_col) == 1).select(id_col), id_col, "left_semi")
 
 
 def apply_quality_rules(docs: DataFrame, ratios: list[float], text_col: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
