@@ -67,20 +67,18 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Cut and pack documents; a checksum of its token ids stands for each piece."""
-    pieces = cut_documents(docs, _vocabulary("byte_bpe_50k.json"))
-    pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Write the documents' token ids in training sequences; returns where each piece is, with the checksum of its ids as written."""
+    written = materialize(pack_pieces(cut_documents(docs, _vocabulary("byte_bpe_50k.json"))))
+    return written.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document after a full shuffle; the shards' row counts differ by one at most."""
+    """Write whole documents to shards after a full shuffle; returns where each one is, with its size and checksum as written."""
+    sharded = shuffled_shards(_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
+    written = materialize(sharded.sortWithinPartitions("shard", "slot"), "shard")
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    sharded = shuffled_shards(rows, "doc_id", SHARDS)
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size, code = (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    return written.select("doc_id", size, code, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

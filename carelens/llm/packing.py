@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.llm.cutting_stock import packing_patterns
 from carelens.llm.word_memo import WordMemo
@@ -17,8 +20,6 @@ from carelens.sources.tables import materialize
 
 # Lengths are rounded up to this many tokens when patterns are sought.
 UNIT = 8
-# Pieces that are numbered in one window, about.
-BUCKET_PIECES = 20_000
 # How byte-level vocabularies write the space byte.
 SPACE = "\u0120"
 
@@ -79,21 +80,37 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     return texts.mapInArrow(cut, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with columns ``id_col``, ``start`` and ``length``.
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Number the pieces of each size (``_size``, in units) within their task (``_bucket``)."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            sizes = [-(-length // UNIT) for length in batch.column("length").to_pylist()]
+            numbers = []
+            for size in sizes:
+                numbers.append(seen[size])
+                seen[size] += 1
+            own = [pa.array(sizes, pa.int64()), pa.array([bucket] * len(sizes), pa.int32()), pa.array(numbers, pa.int64())]
+            yield pa.record_batch([*batch.columns, *own], [*batch.schema.names, "_size", "_bucket", "_number"])
+
+    own = StructType().add("_size", "long").add("_bucket", "integer").add("_number", "long")
+    return pieces.mapInArrow(number, StructType([*pieces.schema.fields, *own.fields]))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a column ``length``.
 
     No sequence holds more than ``capacity`` ids, and offsets leave no gap. The
     mixes of lengths that share a sequence come from cutting stock over the
-    histogram of lengths. Pieces of one length are numbered in hashed buckets
-    and dealt to the sequences by number, so that a length shared by most
-    pieces still spreads over many tasks. Other columns are kept. Repeated
+    histogram of lengths. Pieces of one length are numbered where they are
+    and dealt to the sequences by number, so whole pieces move only once, to
+    their sequence. Other columns, such as the ids, are kept. The pieces of a
+    sequence come one after another, in the order of their offsets. Repeated
     rows are further pieces, and an empty table gives an empty one.
     """
-    size = F.ceil(F.col("length") / UNIT)
-    buckets = pieces.count() // BUCKET_PIECES + 1
     own = [F.col("_size"), F.col("_bucket")]
-    dealt = pieces.withColumn("_size", size).withColumn("_bucket", F.pmod(F.xxhash64(id_col, "start"), F.lit(buckets)))
-    numbered = materialize(dealt.withColumn("_number", F.row_number().over(Window.partitionBy(*own).orderBy(id_col, "start")) - 1))
+    numbered = materialize(_numbered(pieces))
     counts = numbered.groupBy(*own).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_size").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     counts = materialize(counts.withColumn("_before", F.coalesce(before, F.lit(0))))
@@ -109,7 +126,7 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 1024)
     spark = pieces.sparkSession
     plan = F.broadcast(spark.createDataFrame(spans, "_size long, _first long, _end long, _each long, _sequence long"))
 
-    placed = numbered.join(counts.drop("_n"), ["_size", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
+    placed = numbered.join(F.broadcast(counts.drop("_n")), ["_size", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
     placed = placed.join(plan, "_size").where("_number >= _first and _number < _end")
     placed = placed.withColumn("sequence_id", F.expr("_sequence + (_number - _first) div _each"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_number").rowsBetween(Window.unboundedPreceding, -1)

@@ -58,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return found or None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Cut lineage before a result is read several times.
 
     Writes ``df`` once as a Parquet table in a new folder under the checkpoint
@@ -72,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if base is None:
         return df
     path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carelens.llm import jobs
 from carelens.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_documents, load_ranks
 from carelens.llm.chat_format import chat_digests, format_chats
 from carelens.llm.cutting_stock import packing_patterns
@@ -24,6 +26,7 @@ from carelens.llm.quality_neighbours import quality_score, train_quality_model
 from carelens.llm.quality_rules import apply_quality_rules, bucket_counts, log_ratios, trusted_texts
 from carelens.llm.shards import shuffled_shards, write_shards
 from carelens.llm.topk_search import top_k_inner_products
+from carelens.sources.tables import materialize
 
 SCHEMA = "doc_id long, text string, lang string, score string, shard string"
 ODD = [None, "", " \t\n", "   a  b ", "é\xa0x", "12 34", "日本語 テキスト", "z" * 3000, "a b c " * 400, "don't  it's\n\n x", "<|endoftext|> a"]
@@ -65,18 +68,31 @@ def test_quality_separates_prose_from_markup(spark):
 
 def test_shards_are_even_and_keep_every_row(spark, scratch_dir):
     docs = documents(spark, ODD * 30)
-    got = shuffled_shards(docs, "doc_id", 7, bucket_rows=50)
+    got = shuffled_shards(docs, "doc_id", 7, bucket_bytes=20_000)
     rows = got.collect()
     assert sorted((r.doc_id, r.text) for r in rows if r.text) == sorted((i, t) for i, t in enumerate(ODD * 30) if t)
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(7)}
     assert all(own == list(range(len(own))) for own in slots.values()) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert [r.doc_id for r in sorted(rows, key=lambda r: (r.slot, r.shard))] != sorted(r.doc_id for r in rows)
-    assert sorted(map(tuple, shuffled_shards(docs, "doc_id", 7, bucket_rows=50).collect()), key=str) == sorted(map(tuple, rows), key=str)
+    assert sorted(map(tuple, shuffled_shards(docs, "doc_id", 7, bucket_bytes=20_000).collect()), key=str) == sorted(map(tuple, rows), key=str)
     write_shards(got, f"{scratch_dir}/shards")
     assert spark.read.parquet(f"{scratch_dir}/shards").count() == len(rows)
     assert shuffled_shards(docs.where("false"), "doc_id", 7).count() == 0
 
 
+def test_jobs_write_whole_documents_and_token_ids(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, *by: written.append(materialize(df, *by)) or written[-1])
+    texts = [*ODD, *(f"text {i} " * 900 for i in range(40))]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: (r.size, r.text_crc32) for r in jobs.sharded_documents(spark, scratch_dir).collect()}
+    assert got == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in written.pop().collect()} == dict(enumerate(texts))
+    packed = jobs.packed_documents(spark, scratch_dir).collect()
+    ids = {(r.doc_id, r.start): r.ids for r in written.pop().collect()}
+    assert len(ids) == len(packed) and all(len(ids[r.doc_id, r.start]) == 4 * r.length and zlib.crc32(ids[r.doc_id, r.start]) == r.ids_crc32 for r in packed)
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr("carelens.llm.topk_search.CELL_VECTORS", 60)
     rng = np.random.default_rng(3)
