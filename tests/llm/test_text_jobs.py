@@ -230,3 +230,10 @@ def test_names_around_the_article_do_not_drop_it(spark):
     rows = [(3 * i + k, f"https://h{k}.example.com/{i}", f"<html>{kind.format(f'Text {i}')}</body></html>") for i in range(4) for k, kind in enumerate(kinds)]
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {3 * i + k: f"Text {i}" for i in range(4) for k in range(3)}
+
+
+def test_a_page_without_an_article_does_not_hide_the_template(spark):
+    rows = [(i, f"https://h.example.com/{i}", f"<html><body><div>Menu</div><article><p>Text {i}</p></article></body></html>") for i in range(5)]
+    rows.append((5, "https://h.example.com/5", "<html><body><div>Start</div></body></html>"))
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Text {i}" for i in range(5)}, 5: "Start"}
