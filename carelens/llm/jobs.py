@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.byte_pairs import decoded_bytes, encode_documents
+from carelens.llm.exact_dedup import find_repeats
 from carelens.llm.jaccard_join import similar_documents
 from carelens.llm.language_id import predicted_language, train_language_model
 from carelens.llm.packing import cut_documents, pack_pieces
@@ -22,7 +23,9 @@ from carelens.llm.quality_neighbours import quality_score, train_quality_model
 from carelens.llm.quality_rules import apply_quality_rules, bucket_counts, log_ratios, trusted_texts
 from carelens.llm.sampling import held_out_fold
 from carelens.llm.shards import shuffled_shards
+from carelens.llm.token_alignment import align_documents, score_links
 from carelens.llm.topk_search import top_k_inner_products
+from carelens.llm.whitening import whitened_components
 from carelens.sources.tables import materialize
 
 # From this score on, a document counts as one of good quality.
@@ -112,3 +115,24 @@ def main_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, with its length in characters."""
     texts = page_texts(_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, and how usual their links are."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_documents(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    code = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    scored = score_links(aligned.withColumn("groups_sha256", code).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one of equal text that stays."""
+    found = find_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding."""
+    found = whitened_components(_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
