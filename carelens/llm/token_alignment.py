@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,57 +21,106 @@ PAIR = 1 << 32
 FREQUENT = 1 << 20
 
 
-def _run(a_ends: list[int], b_ends: list[int], i: int, j: int) -> int:
-    """How many tokens from places ``i`` and ``j`` on end one by one at the same bytes.
+def _run(a_ends: bytes, b_ends: bytes, i: int, j: int) -> int:
+    """How many tokens from places ``i`` and ``j`` on end one by one at the same bytes; four bytes hold an end.
 
     The stretch compared doubles as long as it agrees, then halves to find
     where it ends, so a long run takes few comparisons.
     """
-    n, step = 0, 1
-    while i + n + step <= len(a_ends) and a_ends[i + n : i + n + step] == b_ends[j + n : j + n + step]:
-        n += step
-        step *= 2
-    while step > 1:
+    i, j = 4 * i, 4 * j
+    start, last, step = i, len(a_ends), 16
+    while i + step <= last and a_ends[i : i + step] == b_ends[j : j + step]:
+        i, j, step = i + step, j + step, 2 * step
+    while step > 4:
         step //= 2
-        if i + n + step <= len(a_ends) and a_ends[i + n : i + n + step] == b_ends[j + n : j + n + step]:
-            n += step
-    return n
+        if i + step <= last and a_ends[i : i + step] == b_ends[j : j + step]:
+            i, j = i + step, j + step
+    return (i - start) // 4
 
 
-def align(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """Smallest groups of tokens that cover the same bytes, and the ids of all tokens that overlap.
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest groups of tokens that cover the same bytes.
 
-    ``a`` and ``b`` are ids, ``a_ends`` and ``b_ends`` the byte offsets where
-    their tokens end; both end at the same one. Runs of tokens that end
-    together are skipped as a whole. Between runs, the side that is behind
-    moves on until both end together again, which sets the shift between the
-    places for the next run.
+    Takes the offsets where the tokens of both sides end (32-bit; both sides
+    end at the same one). Returns the places of each group's last tokens, and
+    those of the other tokens that overlap within a group.
+
+    Runs of tokens that end together are skipped as a whole. Between runs, the
+    side that is behind moves on until both end together again, which sets the
+    shift between the places for the next run.
     """
-    groups, left, right = [], [], []
-    i = j = 0
-    while i < len(a):
-        n = _run(a_ends, b_ends, i, j)
-        if n:
-            own, other = a[i : i + n], b[j : j + n]
-            groups += map("%d|%d".__mod__, zip(own, other))
-            left += own
-            right += other
-            i, j = i + n, j + n
-            if i == len(a):
-                break
-        p, q = i, j
-        while True:
-            left.append(a[p])
-            right.append(b[q])
-            if a_ends[p] == b_ends[q]:
-                break
-            if a_ends[p] < b_ends[q]:
-                p += 1
+    whole_a, whole_b, each_a, each_b = a_ends.tobytes(), b_ends.tobytes(), a_ends.tolist(), b_ends.tolist()
+    inner_a, inner_b, i, j = [], [], 0, 0
+    while True:
+        n = _run(whole_a, whole_b, i, j)
+        i, j = i + n, j + n
+        if i == len(each_a):
+            break
+        x, y = each_a[i], each_b[j]
+        while x != y:
+            inner_a.append(i)
+            inner_b.append(j)
+            if x < y:
+                i += 1
+                x = each_a[i]
             else:
-                q += 1
-        groups.append(",".join(map(str, a[i : p + 1])) + "|" + ",".join(map(str, b[j : q + 1])))
-        i, j = p + 1, q + 1
-    return groups, left, right
+                j += 1
+                y = each_b[j]
+        i, j = i + 1, j + 1
+    inner_a, inner_b = np.array(inner_a, np.int64), np.array(inner_b, np.int64)
+    behind = a_ends[inner_a] < b_ends[inner_b]
+    last_a, last_b = np.ones(len(a_ends), bool), np.ones(len(b_ends), bool)
+    last_a[inner_a[behind]] = last_b[inner_b[~behind]] = False
+    return np.flatnonzero(last_a), np.flatnonzero(last_b), inner_a, inner_b
+
+
+@cache
+def _names(ids: int) -> pa.Array:
+    """The ids below ``ids`` as text, followed by each of the marks within groups in turn."""
+    return pa.array([f"{k}{mark}" for mark in ",|;" for k in range(ids)], pa.large_string())
+
+
+def _group_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, bounds: np.ndarray, names: pa.Array) -> pa.Array:
+    """The ids of the groups of each document, whose groups end at ``bounds``, as text: ``a1,a2|b1;a3|b2``."""
+    marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    marks_a[last_a], marks_b[last_b] = 1, 2
+    before_b, before_a = np.concatenate([[0], last_b + 1]), last_a + 1
+    group_a, group_b = np.cumsum(marks_a) - marks_a, (np.cumsum(marks_b) - marks_b) // 2
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + before_b[group_a]] = a + marks_a * (len(names) // 3)
+    order[np.arange(len(b)) + before_a[group_b]] = b + marks_b * (len(names) // 3)
+    _, offsets, data = names.take(pa.array(order)).buffers()
+    tokens = np.concatenate([[0], last_a + last_b + 2])[bounds]
+    ends = np.frombuffer(offsets, np.int64)[tokens].tolist()
+    whole = memoryview(data) if data else b""
+    return pa.array([str(whole[low : max(low, high - 1)], "ascii") for low, high in zip(ends, ends[1:])], pa.string())
+
+
+def _aligned(texts: list[str | None], byte_vocabulary: str, piece_vocabulary: str) -> list[pa.Array]:
+    """Columns that ``align_documents`` adds, for texts that are aligned as one."""
+    (encode_a, bytes_a), (encode_b, bytes_b) = byte_level_encoder(byte_vocabulary), piece_encoder(piece_vocabulary)
+    a, b = [], []
+    for text in texts:
+        own, other = (encode_a(" " + text), encode_b(text)) if text else ([], [])
+        same = b"".join(map(bytes_a.__getitem__, own)) == b"".join(map(bytes_b.__getitem__, other)) == (" " + text if text else "").encode()
+        a.append(np.array(own if same else [], np.int64))
+        b.append(np.array(other if same else [], np.int64))
+    n_a, n_b = (np.array([len(own) for own in side]) for side in (a, b))
+    a, b = np.concatenate(a), np.concatenate(b)
+    a_ends, b_ends = (np.cumsum(np.array([len(t) for t in tokens], np.int32)[ids], dtype=np.int32) for tokens, ids in ((bytes_a, a), (bytes_b, b)))
+    last_a, last_b, inner_a, inner_b = align(a_ends, b_ends)
+
+    bounds = np.concatenate([[0], np.searchsorted(last_a, np.cumsum(n_a))])
+    left, right = np.concatenate([last_a, inner_a]), np.concatenate([last_b, inner_b])
+    text_of = np.repeat(np.arange(len(texts)), n_a)[left]
+    width = len(bytes_b)
+    links, times = np.unique((text_of * len(bytes_a) + a[left]) * width + b[right], return_counts=True)
+    owner, pair = np.divmod(links, len(bytes_a) * width)
+    ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+    pairs = pa.ListArray.from_arrays(ends, pa.array(pair // width * PAIR + pair % width))
+    groups = _group_text(a, b, last_a, last_b, bounds, _names(max(len(bytes_a), width)))
+    counts = [n_a, n_b, np.diff(bounds), np.bincount(text_of, minlength=len(texts))]
+    return [*(pa.array(x, pa.int64()) for x in counts), groups, pairs, pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))]
 
 
 def align_documents(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -91,27 +140,11 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str
     own = StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>")
     kept = [c for c in docs.columns if c != text_col and c not in own.names]
 
-    def aligned(text: str | None) -> tuple:
-        if text:
-            (encode_a, bytes_a), (encode_b, bytes_b) = byte_level_encoder(byte_vocabulary), piece_encoder(piece_vocabulary)
-            spaced = " " + text
-            a, b = encode_a(spaced), encode_b(text)
-            cut_a, cut_b = [bytes_a[k] for k in a], [bytes_b[k] for k in b]
-            if b"".join(cut_a) == b"".join(cut_b) == spaced.encode():
-                groups, left, right = align(a, b, list(accumulate(map(len, cut_a))), list(accumulate(map(len, cut_b))))
-                pairs, times = np.unique(np.array(left, np.int64) * PAIR + np.array(right, np.int64), return_counts=True)
-                return len(a), len(b), len(groups), len(left), ";".join(groups), pairs, times
-        return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def lists(parts: tuple) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts), pa.int64()))
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for texts in text_slices(batch.column(0)):
-                *numbers, groups, pairs, times = zip(*(aligned(text) for text in texts.to_pylist()))
-                found = [*(pa.array(x, pa.int64()) for x in numbers), pa.array(groups, pa.string()), lists(pairs), lists(times)]
+                found = _aligned(texts.to_pylist(), byte_vocabulary, piece_vocabulary)
                 yield pa.record_batch([*batch.slice(start, len(texts)).columns[1:], *found], [*kept, *own.names])
                 start += len(texts)
 

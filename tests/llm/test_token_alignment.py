@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from carelens.llm import jobs
@@ -87,17 +88,17 @@ def test_encoder_equals_its_own_library():
 
 
 def test_runs_end_at_the_first_difference():
-    a = list(range(1, 101))
-    for length in (0, 1, 2, 3, 7, 8, 9, 50, 99):
-        b = a[:length] + [k + 1000 for k in a[length:]]
-        assert _run(a, b, 0, 0) == length
-    assert _run(a, a, 0, 0) == 100 and _run(a, a, 99, 99) == 1 and _run([1, 2], [2], 1, 0) == 1
+    a = np.arange(1, 101, dtype=np.int32)
+    for length in (0, 1, 2, 3, 7, 8, 9, 50, 99, 100):
+        b = np.where(a > length, a + 1000, a).astype(np.int32)
+        assert _run(a.tobytes(), b.tobytes(), 0, 0) == length
+        assert _run(a.tobytes(), b.tobytes(), 2, 2) == max(length - 2, 0)
 
 
 def test_irregular_groups_link_what_overlaps():
-    groups, left, right = align([1, 2, 3, 4], [5, 6, 7], [1, 4, 5, 6], [3, 5, 6])
-    assert groups == ["1,2,3|5,6", "4|7"]
-    assert list(zip(left, right)) == [(1, 5), (2, 5), (2, 6), (3, 6), (4, 7)]
+    last_a, last_b, inner_a, inner_b = align(np.array([1, 4, 5, 6], np.int32), np.array([3, 5, 6], np.int32))
+    assert last_a.tolist() == [2, 3] and last_b.tolist() == [1, 2]
+    assert list(zip(inner_a.tolist(), inner_b.tolist())) == [(0, 0), (1, 0), (1, 1)]
 
 
 def test_rare_pairs_are_counted_like_frequent_ones(spark, monkeypatch):
