@@ -34,6 +34,8 @@ BRONZE = ("raw_health_records", "raw_ltc_facilities", "raw_population")
 STREAMED_READINGS = "raw_health_arrivals"
 SILVER = ("stg_health_records", "stg_ltc_facilities")
 GOLD = ("gold_ltc_gap", "gold_health_weekly", "gold_ltc_health_cross")
+# Tables whose rows belong to accounts and follow from that account's readings alone.
+ACCOUNT_TABLES = ("raw_health_records", "stg_health_records", "gold_health_weekly", "gold_ltc_health_cross")
 LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
 
@@ -60,17 +62,21 @@ def run_together(tasks: list[Callable[[], object]]) -> None:
         f.result()
 
 
-def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> None:
+def _store(warehouse: Warehouse, df: DataFrame, table: str, account_parts: int | None) -> None:
+    """Replace a table, in parts if it is one of the accounts' tables and parts are wished."""
+    if account_parts and table in ACCOUNT_TABLES:
+        warehouse.replace_parts(df, table, "user_id", account_parts)
+    else:
+        warehouse.replace_table(df, table)
+
+
+def build_bronze(spark: SparkSession, landing: Landing, warehouse: Warehouse, account_parts: int | None = None) -> None:
     """Load each landing folder, with its fixed schema, into its bronze table as is.
 
     Only facility texts may hold line breaks, so the other files are split across tasks.
     """
-    run_together(
-        [
-            (lambda t=table, f=folder, s=schema: warehouse.replace_table(scan_csv(spark, landing.path(f), s, multi_line=s is CARE_FACILITIES), t))
-            for table, (folder, schema) in LANDING.items()
-        ]
-    )
+    landed = {t: scan_csv(spark, landing.path(folder), schema, multi_line=schema is CARE_FACILITIES) for t, (folder, schema) in LANDING.items()}
+    run_together([lambda t=table, rows=rows: _store(warehouse, rows, t, account_parts) for table, rows in landed.items()])
 
 
 def bronze_readings(warehouse: Warehouse) -> DataFrame:
@@ -89,28 +95,28 @@ def bronze_readings(warehouse: Warehouse) -> DataFrame:
     return loaded.unionByName(streamed)
 
 
-def build_silver(warehouse: Warehouse) -> None:
+def build_silver(warehouse: Warehouse, account_parts: int | None = None) -> None:
     """Clean the bronze readings and facilities into the silver tables."""
     raw_health = bronze_readings(warehouse)
     raw_fac = warehouse.scan_table("raw_ltc_facilities")
     run_together(
         [
-            lambda: warehouse.replace_table(silver.clean_health_records(raw_health), "stg_health_records"),
-            lambda: warehouse.replace_table(silver.clean_facilities(raw_fac), "stg_ltc_facilities"),
+            lambda: _store(warehouse, silver.clean_health_records(raw_health), "stg_health_records", account_parts),
+            lambda: _store(warehouse, silver.clean_facilities(raw_fac), "stg_ltc_facilities", account_parts),
         ]
     )
 
 
-def build_gold(warehouse: Warehouse) -> None:
+def build_gold(warehouse: Warehouse, account_parts: int | None = None) -> None:
     """Build the three gold tables from the silver tables and the bronze population."""
     panel = warehouse.scan_table("stg_health_records")
     facilities = warehouse.scan_table("stg_ltc_facilities")
     population = warehouse.scan_table("raw_population")
     run_together(
         [
-            lambda: warehouse.replace_table(gold.capacity_gap(facilities, population), "gold_ltc_gap"),
-            lambda: warehouse.replace_table(gold.health_weekly(panel), "gold_health_weekly"),
-            lambda: warehouse.replace_table(gold.health_capacity_cross(panel, facilities), "gold_ltc_health_cross"),
+            lambda: _store(warehouse, gold.capacity_gap(facilities, population), "gold_ltc_gap", account_parts),
+            lambda: _store(warehouse, gold.health_weekly(panel), "gold_health_weekly", account_parts),
+            lambda: _store(warehouse, gold.health_capacity_cross(panel, facilities), "gold_ltc_health_cross", account_parts),
         ]
     )
 
@@ -138,14 +144,19 @@ def refresh_layers(
     landing: Landing,
     warehouse: Warehouse,
     layers: tuple[str, ...] = ("bronze", "silver", "gold"),
+    account_parts: int | None = None,
 ) -> DataFrame:
-    """Rebuild the requested layers in order and return the manifest of all eight tables."""
+    """Rebuild the requested layers in order and return the manifest of all eight tables.
+
+    With ``account_parts``, the accounts' tables are stored in that many parts,
+    so that ``add_uploads`` can later replace some of them.
+    """
     if "bronze" in layers:
-        build_bronze(spark, landing, warehouse)
+        build_bronze(spark, landing, warehouse, account_parts)
     if "silver" in layers:
-        build_silver(warehouse)
+        build_silver(warehouse, account_parts)
     if "gold" in layers:
-        build_gold(warehouse)
+        build_gold(warehouse, account_parts)
     return layer_manifest(warehouse)
 
 

@@ -6,9 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.plans import layers, population, silver
-from carelens.sources import files, schemas, tables
+from carelens.sources import files, inference, schemas, tables
 from tests.compare import rows_match
 from tests.conftest import data_dir
 
@@ -113,7 +114,7 @@ def test_layers_rebuild_and_rerun(spark, scratch_dir):
     assert sorted(map(tuple, layers.refresh_layers(spark, landing, wh).collect())) == first
 
 
-def test_census_csv_reads_as_text_by_position(spark, scratch_dir):
+def test_census_csv_reads_as_text_by_header(spark, scratch_dir):
     """A landed wide census extract (header names of its own) reads back as the all-text table."""
     names = schemas.census_schema().fieldNames()
     row = ["113年/ 甲市/ 性別總計", "1,200"] + [""] * 101
@@ -163,3 +164,102 @@ def test_population_from_landed_census_csv(spark, scratch_dir):
     from_csv = population.senior_population(files.read_census_csv(spark, path))
     ok, why = rows_match(from_csv.collect(), population.senior_population(census).collect())
     assert ok, why
+
+
+def test_wide_csv_maps_each_file_by_its_own_header(spark, scratch_dir):
+    """Made-up extracts: reordered and missing columns, a byte-order mark, a bad byte, a blank row."""
+    names = {"Total": "total", "Old": "age_65", "total": "total"}
+    for name, text in {
+        "a.csv": b"\xef\xbb\xbfplace,Total,Old\nA,\"1,000\",7\n,,\n",
+        "b.csv": b"Old,Total,place\n8,900,B\n",
+        "c.csv": b"place,total\nC\xff,5\n",
+    }.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(text)
+    columns = names | {"place": "place"}
+    found = files.scan_wide_csv(spark, scratch_dir, columns, "place")
+    assert found.columns == ["place", "total", "age_65"]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(
+        map(str, [("A", "1,000", "7"), (None, None, None), ("B", "900", "8"), ("C\ufffd", "5", None)])
+    )
+
+
+@pytest.mark.parametrize("header", ["place,Total,Young", "place,Total,Total"])
+def test_wide_csv_refuses_unknown_and_repeated_columns(spark, scratch_dir, header):
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(f"{header}\nA,1,2\n")
+    with pytest.raises(Exception, match="a.csv"):
+        files.scan_wide_csv(spark, scratch_dir, {"Total": "total", "Old": "old"}, "place").collect()
+
+
+def test_types_hold_every_value_unchanged(spark):
+    columns = {
+        "whole": (["1", "-20", "9223372036854775807", "0", None], "bigint"),
+        "too_big": (["1", "9223372036854775808", None, None, None], "string"),
+        "number": (["1", "-0.5", "25.5", "1.0E-5", ""], "double"),
+        "long_number": (["0.12345678901234567890123", "1", None, None, None], "string"),
+        "code": (["007", "12", "5", None, None], "string"),
+        "thousands": (["1,234", "5", None, None, None], "string"),
+        "padded": ([" 5", "6", None, None, None], "string"),
+        "day": (["2024-02-29", "2023-12-31", None, "", None], "date"),
+        "no_day": (["2023-02-29", "2023-12-31", None, None, None], "string"),
+        "moment": (["2024-02-29T10:00:00.123456", "2024-02-29 10:00:00", None, None, None], "timestamp_ntz"),
+        "day_or_moment": (["2024-02-29T10:00:00", "2024-02-29", None, None, None], "string"),
+        "nothing": ([None, "", None, None, None], "string"),
+        "not_a_number": (["NaN", "Infinity", "1e400", None, None], "string"),
+    }
+    rows = list(zip(*(values for values, _ in columns.values())))
+    found = inference.infer_types(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns)).repartition(4))
+    assert found == [(c, kind, sum(bool(v) for v in values)) for c, (values, kind) in columns.items()]
+
+
+def test_untyped_csv_loads_whole_tables_again_and_again(spark, scratch_dir):
+    wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    schema = "`odd name` string, n long, d date, x double, t timestamp_ntz, empty string"
+    rows = [("a\n\"b\", c ", 1, dt.date(2024, 1, 2), 0.1, TS, None), ("", None, None, None, None, None), ("a\n\"b\", c ", 1, dt.date(2024, 1, 2), 0.1, TS, None)]
+    files.land_csv(spark.createDataFrame(rows, schema), os.path.join(scratch_dir, "csv"))
+    for _ in range(2):
+        report = inference.load_untyped_csv(spark, {"t": os.path.join(scratch_dir, "csv")}, wh).collect()
+    assert [tuple(r) for r in report] == [
+        ("t", "odd name", 1, "string", 2),
+        ("t", "n", 2, "bigint", 2),
+        ("t", "d", 3, "date", 2),
+        ("t", "x", 4, "double", 2),
+        ("t", "t", 5, "timestamp_ntz", 2),
+        ("t", "empty", 6, "string", 0),
+    ]
+    ok, why = rows_match(wh.scan_table("t").collect(), rows)
+    assert ok, why
+
+
+def test_a_stopped_write_leaves_the_old_table(spark, scratch_dir):
+    wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    old = wh.replace_table(spark.range(3), "t")
+    with pytest.raises(Exception):
+        wh.replace_table(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id")), "t")
+    assert wh.scan_table("t").count() == 3
+    new = wh.replace_table(wh.scan_table("t").where("id > 0"), "t")
+    assert old.count() == 3 and new.count() == 2, "a table handed out earlier stays readable"
+    assert len(wh.remove_superseded()) == 2 and wh.remove_superseded() == []
+    assert wh.scan_table("t").count() == 2 and len(os.listdir(os.path.join(scratch_dir, "wh", "t"))) == 2
+
+
+def test_only_own_versions_are_removed(spark, scratch_dir):
+    first, second = (tables.Warehouse(spark, os.path.join(scratch_dir, "wh")) for _ in range(2))
+    old = first.replace_table(spark.range(3), "t")
+    second.replace_table(spark.range(4), "t")
+    assert second.remove_superseded() == [] and old.count() == 3
+
+
+def test_a_plain_folder_is_a_table(spark, scratch_dir):
+    spark.range(3).write.parquet(os.path.join(scratch_dir, "t"))
+    wh = tables.Warehouse(spark, scratch_dir)
+    assert wh.scan_table("t").count() == 3 and wh.versions("t") == []
+
+
+def test_materialized_folders_are_removed(spark):
+    tables.remove_materialized(spark)
+    held = tables.materialize(spark.range(3))
+    folder = held.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    assert held.count() == 3 and os.path.isdir(folder)
+    assert tables.remove_materialized(spark) == 1 and not os.path.exists(folder)
