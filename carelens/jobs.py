@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import capacity, census, clean, panel, quality, ranking, stats
-from carelens.plans import analysis, gold, population, silver
+from carelens.plans import accounts, analysis, gold, population, silver
 from carelens.plans.layers import Landing, run_together
 from carelens.sources.files import scan_csv, sink_csv
 from carelens.sources.schemas import CLEAN_FACILITIES, POPULATION
-from carelens.sources.tables import Warehouse, table_counts as count_tables
+from carelens.sources.tables import Warehouse, shared_root, table_counts as count_tables
 
 RAW_TABLES = ("health_readings", "care_facilities", "census_ages")
 
@@ -26,21 +26,6 @@ RAW_TABLES = ("health_readings", "care_facilities", "census_ages")
 # ---------------------------------------------------------------- locations
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables and stream progress.
-
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    session's warehouse folder is used.
-    """
-    try:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    except Exception:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/")
-
-
 def work_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder of this library's tables for one set of raw tables."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -300,6 +285,31 @@ def upload_lag_profile(spark, d):
     return analysis.upload_lag_profile(readings(spark, d))
 
 
+def imputed_panel(spark, d):
+    """One usable row per account and calendar day, gaps filled from the account's nearest days."""
+    return accounts.imputed_panel(readings(spark, d))
+
+
+def hrv_alerts(spark, d):
+    """Days on which an account's HRV falls far below its own last four weeks."""
+    return accounts.hrv_alerts(readings(spark, d))
+
+
+def hrv_drivers(spark, d):
+    """Regression of HRV on age, sleep, steps and stress over accounts."""
+    return accounts.hrv_drivers(readings(spark, d))
+
+
+def risk_episodes(spark, d):
+    """Spells of a week or longer in which an account stays stressed and inactive."""
+    return accounts.risk_episodes(readings(spark, d))
+
+
+def senior_outlook(spark, d):
+    """Each county's seniors one year ahead, and the beds to add to keep today's bed density."""
+    return population.senior_outlook(census_ages(spark, d), capacity.capacity_summary(_facilities(spark, d)))
+
+
 def latest_readings(spark, d):
     """One reading per account and day, the latest upload replacing earlier ones."""
     return silver.latest_readings(readings(spark, d))

@@ -36,3 +36,32 @@ def senior_population(census: DataFrame, year: int = CENSUS_YEAR) -> DataFrame:
 def senior_population_by_year(census: DataFrame) -> DataFrame:
     """The same for every census year, so that users can pick one year or compare them."""
     return _populations(select_keyed_rows(census, prefix="").where(F.col("label").rlike("^[0-9]{1,3}年/")))
+
+
+def senior_outlook(census: DataFrame, capacity: DataFrame, year: int = CENSUS_YEAR) -> DataFrame:
+    """Each county's seniors one year ahead, and the beds to add to keep today's bed density.
+
+    Everyone who is 64 or older in one year is 65 or older in the next. The
+    share that last year's 64-and-over kept until ``year`` (deaths and moves)
+    is applied to this year's. ``capacity`` has ``county`` and
+    ``total_approved_beds``. A county listed twice in a year takes the larger
+    figures; without last year's row, or with a zero to divide by, the outlook
+    is NULL.
+    """
+    annual = select_keyed_rows(census, prefix="").where(F.col("label").rlike("^[0-9]{1,3}年/"))
+    counted = sum_column_band(sum_column_band(annual, SENIOR_AGE_COLUMNS, "s65"), ["age_64", *SENIOR_AGE_COLUMNS], "s64")
+    this, last = (F.regexp_extract("label", "^[0-9]+", 0).cast("long") + FIRST_YEAR == y for y in (year, year - 1))
+    counties = counted.groupBy("county").agg(
+        F.max(F.when(this, F.col("s65"))).alias("now"),
+        F.max(F.when(this, F.col("s64"))).alias("soon"),
+        F.max(F.when(last, F.col("s64"))).alias("before"),
+    )
+    counties = counties.where(F.col("now").isNotNull()).join(capacity.select("county", "total_approved_beds"), "county", "left")
+    ahead = F.col("soon") * F.try_divide(F.col("now").cast("double"), F.col("before"))
+    return counties.select(
+        "county",
+        F.col("now").alias(f"seniors_{year}"),
+        ahead.alias(f"seniors_{year + 1}"),
+        F.col("total_approved_beds").cast("long").alias("total_approved_beds"),
+        (F.col("total_approved_beds") * (F.try_divide(ahead, F.col("now")) - 1)).alias("beds_to_add"),
+    )

@@ -71,6 +71,10 @@ JOBS = {
     "latest_readings": jobs.latest_readings,
     "account_load": jobs.account_load,
     "age_changes": jobs.age_changes,
+    "imputed_panel": jobs.imputed_panel,
+    "hrv_alerts": jobs.hrv_alerts,
+    "risk_episodes": jobs.risk_episodes,
+    "senior_outlook": jobs.senior_outlook,
 }
 
 SCALES = ["odd", "sf0.01"]
