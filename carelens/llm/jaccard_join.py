@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.components import connected_components
-from carelens.llm.text_arrays import mixed, shingle_sets
+from carelens.llm.table_sums import summed_tables
+from carelens.llm.text_arrays import mixed, shingle_sets, text_slices
 from carelens.sources.tables import materialize
 
-# Shingle counts are kept in this many hashed buckets; they only order shingles, so any count gives right results.
-COUNT_BUCKETS = 1 << 18
+# Shingle counts are kept in this many hashed buckets. They only order shingles, so any number gives right results; more tell
+# rare shingles from common ones in larger corpora, so fewer groups are compared.
+COUNT_BUCKETS = 1 << 20
 # Shingles of a group's members, about; larger groups are split.
 GROUP_SHINGLES = 1 << 17
 # Shingles of the sets that are compared at once, about: groups that pair with each other are compared together.
@@ -40,19 +42,12 @@ Batches = Iterator[pa.RecordBatch]
 def _shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """How often the shingles of each hash bucket occur in all documents."""
 
-    def count(batches: Batches) -> Batches:
-        total = np.zeros(COUNT_BUCKETS, np.int64)
-        for batch in batches:
-            every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), width)])
-            total += np.bincount((every % COUNT_BUCKETS).astype(np.int64), minlength=COUNT_BUCKETS)
-        used = np.flatnonzero(total)
-        for some in np.array_split(used, max(1, len(used) >> 16)):
-            yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(total[some])], ["bucket", "n"])
+    def count(texts: pa.Array) -> np.ndarray:
+        every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts, width)])
+        return np.bincount((every % COUNT_BUCKETS).astype(np.int64), minlength=COUNT_BUCKETS).reshape(64, -1)
 
-    rows = docs.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNT_BUCKETS, np.int64)
-    total[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return total
+    total = summed_tables(docs.select(text), text_slices, count, 16)
+    return np.zeros(COUNT_BUCKETS) if total is None else total.ravel()
 
 
 def _identity(codes: np.ndarray) -> int:
@@ -86,22 +81,25 @@ def _signer(counts: np.ndarray, width: int, percent: int) -> Callable[[Batches],
     def sign(batches: Batches) -> Batches:
         seen = set()
         for batch in batches:
-            sizes, sets, keys, bits, rare = [], [], [], [], []
-            for own in shingle_sets(batch.column(1), width):
-                codes = mixed(own)
-                same = _identity(codes)
-                first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
-                spread = counts[(own % COUNT_BUCKETS).astype(np.int64)]
-                order = np.lexsort((own, spread))[:first] if first else []
-                seen.add(same)
-                held = np.zeros(1 << max(LEAST_SKETCH, len(own).bit_length()), bool)
-                held[(codes % len(held)).astype(np.int64)] = True
-                sizes.append(len(own)), sets.append(same), keys.append(_group_key(codes, spread) if len(own) else 0)
-                bits.append(np.packbits(held).tobytes()), rare.append((own[order] >> np.uint64(24)).view(np.int64) if first else own[:0].view(np.int64))
-            bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()), lists]
-            yield pa.record_batch([batch.column(0), *columns], ["id", "n", "same", "key", "bits", "rare"])
+            start = 0
+            for texts in text_slices(batch.column(1)):
+                sizes, sets, keys, bits, rare = [], [], [], [], []
+                for own in shingle_sets(texts, width):
+                    codes = mixed(own)
+                    same = _identity(codes)
+                    first = len(own) + percent * len(own) // -100 + 1 if len(own) and same not in seen else 0
+                    spread = counts[(own % COUNT_BUCKETS).astype(np.int64)]
+                    order = np.lexsort((own, spread))[:first] if first else []
+                    seen.add(same)
+                    held = np.zeros(1 << max(LEAST_SKETCH, len(own).bit_length()), bool)
+                    held[(codes % len(held)).astype(np.int64)] = True
+                    sizes.append(len(own)), sets.append(same), keys.append(_group_key(codes, spread) if len(own) else 0)
+                    bits.append(np.packbits(held).tobytes()), rare.append((own[order] >> np.uint64(24)).view(np.int64) if first else own[:0].view(np.int64))
+                bounds = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
+                columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(keys, pa.int64()), pa.array(bits, pa.binary()), lists]
+                yield pa.record_batch([batch.column(0)[start : start + len(texts)], *columns], ["id", "n", "same", "key", "bits", "rare"])
+                start += len(texts)
 
     return sign
 

@@ -18,6 +18,8 @@ BUCKETS = 8192
 LEAST_RATIO = -0.05
 # N-grams, spread like those of the raw corpus, that are added to the trusted ones.
 PRIOR_GRAMS = 200_000
+# Bits of the table that tells which ids are likely trusted.
+ID_BITS = 1 << 22
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -81,9 +83,23 @@ def log_ratios(trusted: dict[int, int], raw: dict[int, int]) -> list[float]:
     ]
 
 
+def _likely_in(ids: DataFrame, id_col: str) -> Column:
+    """Condition that holds for all the ids and for few others, from one bit for each hashed id in a table of fixed size."""
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(ID_BITS))
+    words = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
+    held = {row["word"]: row["bits"] for row in words.collect()}
+    table = F.from_json(F.lit(json.dumps([held.get(k, 0) for k in range(ID_BITS // 64)])), "array<bigint>")
+    return F.call_function("getbit", F.get(table, F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
+
+
 def trusted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
-    """All documents labelled 1."""
-    return docs.join(labels.where(F.col(label_col) == 1).select(id_col), id_col, "left_semi")
+    """All documents labelled 1.
+
+    Where the labels are too many for a broadcast, the join moves texts. Most
+    texts without such a label are left out before that.
+    """
+    trusted = labels.where(F.col(label_col) == 1).select(id_col)
+    return docs.where(_likely_in(trusted, id_col)).join(trusted, id_col, "left_semi")
 
 
 def apply_quality_rules(docs: DataFrame, ratios: list[float], text_col: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:

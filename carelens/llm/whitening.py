@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.llm.spectrum import leading_eigenpairs
+from carelens.llm.table_sums import rows_of, summed_tables
 from carelens.sources.tables import materialize
 
 # Components count as these many steps for each 1.0.
@@ -32,44 +33,16 @@ def usable_vectors(rows: DataFrame, vector_col: str) -> DataFrame:
     return whole.where(F.size(vector) == F.lit(common))
 
 
-def _plain(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
-
-
 def in_steps(vectors: pa.Array) -> np.ndarray:
     """Whole steps of each component, one row per vector."""
-    return np.floor(STEPS * _plain(vectors))
-
-
-def _summed(rows: DataFrame, vector_col: str, tasks: int, part: Callable[[np.ndarray], np.ndarray], to_matrix: ToMatrix) -> np.ndarray:
-    """Sum over all rows of the table that ``part`` makes of a block of vectors.
-
-    Each task adds up its own blocks. The rows of the tables are then dealt by
-    number and added in ``tasks`` tasks, so only the sum reaches the driver.
-    """
+    return np.floor(STEPS * rows_of(vectors))
 
-    def within(batches: Batches) -> Batches:
-        total = None
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1024):
-                own = part(to_matrix(batch.column(0)[low : low + 1024]))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(list(total), pa.list_(pa.float64()))], ["i", "sums"])
-
-    def across(batches: Batches) -> Batches:
-        totals = {}
-        for batch in batches:
-            for i, own in zip(batch.column(0).to_pylist(), _plain(batch.column(1))):
-                totals[i] = totals[i] + own if i in totals else own
-        yield pa.record_batch([pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.list_(pa.float64()))], ["i", "sums"])
 
-    schema = "i long, sums array<double>"
-    found = rows.select(F.col(f"`{vector_col}`")).mapInArrow(within, schema).repartition(tasks, "i").mapInArrow(across, schema).toArrow()
-    return _plain(found.column("sums").combine_chunks())[np.argsort(found.column("i").to_numpy())]
+def _blocks(vectors: pa.Array) -> Iterator[pa.Array]:
+    return (vectors[low : low + 1024] for low in range(0, len(vectors), 1024))
 
 
-def covariance(rows: DataFrame, vector_col: str, to_matrix: ToMatrix = _plain) -> tuple[int, np.ndarray, np.ndarray]:
+def covariance(rows: DataFrame, vector_col: str, to_matrix: ToMatrix = rows_of) -> tuple[int, np.ndarray, np.ndarray]:
     """Number, sums and covariance (divisor n) of all vectors.
 
     A second pass centres them at the nearest whole numbers to the means
@@ -77,11 +50,17 @@ def covariance(rows: DataFrame, vector_col: str, to_matrix: ToMatrix = _plain) -
     in whatever order they are added, and what is left of the means is taken
     off at the end.
     """
-    sums = _summed(rows, vector_col, 1, lambda x: np.concatenate([[len(x)], x.sum(0)])[None], to_matrix)[0]
+    column = rows.select(F.col(f"`{vector_col}`"))
+    sums = summed_tables(column, _blocks, lambda v: np.concatenate([[len(v)], to_matrix(v).sum(0)])[None], 1)[0]
     n, sums = int(sums[0]), sums[1:]
     centre = np.round(sums / n)
     rest = sums / n - centre
-    products = _summed(rows, vector_col, min(16, len(sums)), lambda x: (x - centre).T @ (x - centre), to_matrix)
+
+    def products_of(vectors: pa.Array) -> np.ndarray:
+        apart = to_matrix(vectors) - centre
+        return apart.T @ apart
+
+    products = summed_tables(column, _blocks, products_of, min(16, len(sums)))
     return n, sums, products / n - np.outer(rest, rest)
 
 
