@@ -17,7 +17,7 @@ from carelens.llm.byte_pairs import decoded_bytes, encode_documents
 from carelens.llm.exact_dedup import find_repeats
 from carelens.llm.jaccard_join import similar_documents
 from carelens.llm.language_id import predicted_language, train_language_model
-from carelens.llm.packing import cut_documents, pack_pieces
+from carelens.llm.packing import cut_documents, pack_pieces, wide_ids
 from carelens.llm.page_text import page_texts
 from carelens.llm.quality_neighbours import quality_score, train_quality_model
 from carelens.llm.quality_rules import apply_quality_rules, bucket_counts, log_ratios, trusted_texts
@@ -72,7 +72,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Write the documents' token ids in training sequences; returns where each piece is, with the checksum of its ids as written."""
     written = materialize(pack_pieces(cut_documents(docs, _vocabulary("byte_bpe_50k.json"))))
-    return written.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    code = F.crc32(wide_ids(F.col("ids"), F.col("length"))).alias("ids_crc32")
+    return written.select("doc_id", "start", "length", code, "doc_tokens", "sequence_id", "offset")
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

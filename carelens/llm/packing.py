@@ -2,75 +2,49 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.llm.cutting_stock import packing_patterns
-from carelens.llm.word_memo import WordMemo
+from carelens.llm.text_arrays import text_slices
+from carelens.llm.vocabularies import byte_level_encoder
 from carelens.sources.tables import materialize
 
 # Lengths are rounded up to this many tokens when patterns are sought.
 UNIT = 8
-# How byte-level vocabularies write the space byte.
-SPACE = "\u0120"
-
-
-@cache
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    loaded = Tokenizer.from_file(path)
-    loaded.encode_special_tokens = True
-    return loaded
-
-
-def _memo(path: str) -> WordMemo:
-    loaded = _tokenizer(path)
-    begins = np.array([loaded.id_to_token(k)[:1] == SPACE for k in range(loaded.get_vocab_size())])
-
-    def encode(text: str) -> bytes:
-        return np.array(loaded.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        ids = encode("".join(words))
-        bounds = [*(4 * np.flatnonzero(begins[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
-        return [ids[low:high] for low, high in zip(bounds, bounds[1:])]
-
-    return WordMemo(encode, encode_words)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """Token ids of every document, followed by ``end_id``, cut into pieces of at most ``capacity`` ids.
 
     One row per piece: ``id_col``, ``start`` (ids of the document before it),
-    ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit). Only
-    a document's last piece is shorter than ``capacity``. Special tokens'
-    strings in a text are ordinary text, and a null text is empty. The
-    vocabulary file must be a byte-level one (see ``WordMemo``) that every
-    executor can read.
+    ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned numbers, two
+    bytes each if the vocabulary allows it, else four). Only a document's last
+    piece is shorter than ``capacity``. Special tokens' strings in a text are
+    ordinary text, and a null text is empty. The vocabulary file must be a
+    byte-level one that every executor can read.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _memo(tokenizer_file)
+        encode, tokens = byte_level_encoder(tokenizer_file)
+        kind = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
         for batch in batches:
-            for low in range(0, batch.num_rows, 64):
+            done = 0
+            for texts in text_slices(batch.column(1)):
                 rows, starts, lengths, totals, pieces = [], [], [], [], []
-                texts = [text or "" for text in batch.column(1)[low : low + 64].to_pylist()]
-                for k, ids in enumerate(memo.ids(texts), low):
-                    ids += end_id.to_bytes(4, "little")
-                    for start in range(0, len(ids) // 4, capacity):
-                        own = ids[4 * start : 4 * (start + capacity)]
-                        rows.append(k), starts.append(start), lengths.append(len(own) // 4), totals.append(len(ids) // 4), pieces.append(own)
+                for k, text in enumerate(texts.to_pylist(), done):
+                    ids = np.array([*encode(text or ""), end_id], kind)
+                    for start in range(0, len(ids), capacity):
+                        own = ids[start : start + capacity]
+                        rows.append(k), starts.append(start), lengths.append(len(own)), totals.append(len(ids)), pieces.append(own.tobytes())
+                done += len(texts)
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(rows)), *(pa.array(x, pa.int64()) for x in (starts, lengths, totals)), pa.array(pieces, pa.binary())],
                     [id_col, "start", "length", "doc_tokens", "ids"],
@@ -80,6 +54,17 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     return texts.mapInArrow(cut, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, start long, length long, doc_tokens long, ids binary")
 
 
+def wide_ids(ids: Column, length: Column) -> Column:
+    """The ids of pieces as little-endian unsigned 32-bit numbers, however wide they are stored."""
+
+    @F.arrow_udf("binary")
+    def widen(rows: pa.Array, lengths: pa.Array) -> pa.Array:
+        pairs = zip(rows.to_pylist(), lengths.to_pylist())
+        return pa.array([np.frombuffer(row, f"<u{len(row) // n}").astype("<u4").tobytes() for row, n in pairs], pa.binary())
+
+    return widen(ids, length)
+
+
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each size (``_size``, in units) within their task (``_bucket``)."""
 
@@ -126,7 +111,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     plan = F.broadcast(spark.createDataFrame(spans, "_size long, _first long, _end long, _each long, _sequence long"))
 
-    placed = numbered.join(F.broadcast(counts.drop("_n")), ["_size", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
+    placed = numbered.join(counts.drop("_n"), ["_size", "_bucket"]).withColumn("_number", F.col("_number") + F.col("_before"))
     placed = placed.join(plan, "_size").where("_number >= _first and _number < _end")
     placed = placed.withColumn("sequence_id", F.expr("_sequence + (_number - _first) div _each"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_number").rowsBetween(Window.unboundedPreceding, -1)

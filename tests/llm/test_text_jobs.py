@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -21,7 +22,7 @@ from carelens.llm.chat_format import chat_digests, format_chats
 from carelens.llm.cutting_stock import packing_patterns
 from carelens.llm.language_id import predicted_language, train_language_model
 from carelens.llm.packing import cut_documents, pack_pieces
-from carelens.llm.page_text import page_texts
+from carelens.llm.page_text import extract_text, page_texts
 from carelens.llm.quality_neighbours import quality_score, train_quality_model
 from carelens.llm.quality_rules import apply_quality_rules, bucket_counts, log_ratios, trusted_texts
 from carelens.llm.shards import shuffled_shards, write_shards
@@ -89,8 +90,9 @@ def test_jobs_write_whole_documents_and_token_ids(spark, scratch_dir, monkeypatc
     assert got == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in written.pop().collect()} == dict(enumerate(texts))
     packed = jobs.packed_documents(spark, scratch_dir).collect()
-    ids = {(r.doc_id, r.start): r.ids for r in written.pop().collect()}
-    assert len(ids) == len(packed) and all(len(ids[r.doc_id, r.start]) == 4 * r.length and zlib.crc32(ids[r.doc_id, r.start]) == r.ids_crc32 for r in packed)
+    ids = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u2").astype("<u4") for r in written.pop().collect()}
+    assert len(ids) == len(packed)
+    assert all(len(ids[r.doc_id, r.start]) == r.length and zlib.crc32(ids[r.doc_id, r.start].tobytes()) == r.ids_crc32 for r in packed)
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
@@ -128,7 +130,7 @@ def test_packed_pieces_hold_every_token_once(spark):
     known.encode_special_tokens = True
     for i, text in enumerate(ODD * 5):
         own = sorted((r.start, r.length, r.ids, r.doc_tokens) for r in got if r.doc_id == i)
-        ids = np.frombuffer(b"".join(r[2] for r in own), "<u4").tolist()
+        ids = np.frombuffer(b"".join(r[2] for r in own), "<u2").tolist()
         assert ids == [*known.encode(text or "", add_special_tokens=False).ids, 0]
         assert [r[0] for r in own] == list(range(0, len(ids), 1024)) and all(r[3] == len(ids) for r in own)
     sequences = {}
@@ -149,7 +151,7 @@ def test_tokens_reach_over_spaces_beside_other_white_space(spark):
     public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(ranks), special_tokens={})
     docs = documents(spark, texts).coalesce(1)
     for r in cut_documents(docs, vocabulary("byte_bpe_50k.json")).collect():
-        assert np.frombuffer(r.ids, "<u4").tolist() == [*known.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+        assert np.frombuffer(r.ids, "<u2").tolist() == [*known.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
     for r in encode_documents(docs, ranks).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == public.encode_ordinary(texts[r.doc_id])
 
@@ -237,3 +239,30 @@ def test_a_page_without_an_article_does_not_hide_the_template(spark):
     rows.append((5, "https://h.example.com/5", "<html><body><div>Start</div></body></html>"))
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Text {i}" for i in range(5)}, 5: "Start"}
+
+
+def test_a_page_inside_a_form_keeps_its_article(spark):
+    page = "<html><body><form><nav>Menu</nav><article><p>Text {}</p><form>Search</form></article></form></body></html>"
+    rows = [(k, "http://forms.example/a", page.format(k)) for k in range(4)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Text {k}" for k in range(4)}
+
+
+def test_repeated_text_around_a_plain_block_goes(spark):
+    """Made-up host without article tags: its name and a list of posts stand on every page."""
+    page = "<html><body><div>Site name</div><div><h1>Title {0}</h1><p>Text {0}</p></div><div>Latest posts</div></body></html>"
+    rows = [(k, "http://plain.example/a", page.format(k)) for k in range(5)] + [(9, "http://single.example", page.format(9))]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {k}\nText {k}" for k in range(5)} | {9: "Site name\nTitle 9\nText 9\nLatest posts"}
+
+
+@pytest.mark.parametrize("part", ["<a '", '<a "x=', "<div>", "<!", "<!--", "<script", "<p>text", "</p"])
+def test_long_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    extract_text("<article>Start</article>" + part * ((1 << 20) // len(part)), [])
+    assert time.process_time() - started < 30
+
+
+def test_shards_of_an_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert jobs.sharded_documents(spark, scratch_dir).collect() == []
