@@ -185,7 +185,7 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/tables/{uuid.uuid4().hex}"
     _materialized.append(path)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
