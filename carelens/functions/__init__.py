@@ -2,12 +2,13 @@
 
 from carelens.functions.numeric import checked_int, exact_mean, round_half_away
 from carelens.functions.student_t import two_sided_p
-from carelens.functions.text import parse_count, strip_space_separators, strip_white_space
+from carelens.functions.text import parse_count, remove_white_space, strip_space_separators, strip_white_space
 
 __all__ = [
     "checked_int",
     "exact_mean",
     "parse_count",
+    "remove_white_space",
     "round_half_away",
     "strip_space_separators",
     "strip_white_space",

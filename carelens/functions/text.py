@@ -30,6 +30,11 @@ def strip_white_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _WS_EDGES, "")
 
 
+def remove_white_space(c: Column | str) -> Column:
+    """Remove white space of every kind, also inside the text."""
+    return F.regexp_replace(_col(c), _WS_CLASS, "")
+
+
 def parse_count(c: Column | str, name: str) -> Column:
     """Read population text such as ``'12,345'`` as a long.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import capacity, census, clean, panel, quality, ranking, stats
-from carelens.plans import accounts, analysis, gold, population, silver
+from carelens.plans import accounts, analysis, gold, population, registry, silver
 from carelens.plans.layers import Landing, run_together
 from carelens.sources.files import scan_csv, sink_csv
 from carelens.sources.schemas import CLEAN_FACILITIES, POPULATION
@@ -230,6 +230,11 @@ def correlation_report(spark, d):
     return analysis.correlation_report(_merged(spark, d))
 
 
+def correlation_permutation_test(spark, d):
+    """Permutation test of bed density against county stress, steps and HRV, corrected for testing six times."""
+    return analysis.correlation_permutation_test(_merged(spark, d))
+
+
 def density_fit_lines(spark, d):
     """Least-squares line of each county health metric on bed density, with each county's fitted value."""
     return analysis.density_fit_lines(_merged(spark, d))
@@ -310,6 +315,21 @@ def senior_outlook(spark, d):
     return population.senior_outlook(census_ages(spark, d), capacity.capacity_summary(_facilities(spark, d)))
 
 
+def hrv_age_percentile(spark, d):
+    """Each account's HRV as a percentile among accounts of about its age."""
+    return accounts.hrv_age_percentile(readings(spark, d))
+
+
+def census_repair(spark, d):
+    """The census in long form, with blank cells restored from the other sexes' figures or the total."""
+    return population.census_repair(census_ages(spark, d))
+
+
+def facility_matches(spark, d):
+    """Pairs of facility ids that probably name one facility."""
+    return registry.facility_matches(facilities(spark, d))
+
+
 def latest_readings(spark, d):
     """One reading per account and day, the latest upload replacing earlier ones."""
     return silver.latest_readings(readings(spark, d))

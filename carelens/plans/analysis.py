@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.functions import exact_mean, strip_white_space
 from carelens.operators.capacity import classify_tiers
 from carelens.operators.panel import STUDY_CALENDAR, Calendar
+from carelens.operators.permutation import permutation_test
 from carelens.operators.ranking import exact_median, value_positions
 from carelens.operators.stats import linear_fit, pearson_test, spearman_test
 from carelens.sources.tables import materialize
@@ -113,6 +114,11 @@ def correlation_report(merged: DataFrame) -> DataFrame:
     )
 
 
+def correlation_permutation_test(merged: DataFrame) -> DataFrame:
+    """Whether bed density goes with senior health, by a test that holds for few counties and for six tests at once."""
+    return permutation_test(merged, DENSITY, list(HEALTH_METRICS)).withColumnRenamed("column", "metric")
+
+
 def density_fit_lines(merged: DataFrame) -> DataFrame:
     """Least-squares line of each metric on bed density, with each county's fitted value.
 

@@ -75,6 +75,8 @@ JOBS = {
     "hrv_alerts": jobs.hrv_alerts,
     "risk_episodes": jobs.risk_episodes,
     "senior_outlook": jobs.senior_outlook,
+    "hrv_age_percentile": jobs.hrv_age_percentile,
+    "census_repair": jobs.census_repair,
 }
 
 SCALES = ["odd", "sf0.01"]
