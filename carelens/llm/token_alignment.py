@@ -43,35 +43,44 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Takes the offsets where the tokens of both sides end (32-bit; both sides
     end at the same one). Returns the places of each group's last tokens, and
-    those of the other tokens that overlap within a group.
+    those of the other tokens that overlap within a group, in text order.
 
     Runs of tokens that end together are skipped as a whole. Between runs, the
     side that is behind moves on until both end together again, which sets the
     shift between the places for the next run.
     """
     whole_a, whole_b, each_a, each_b = a_ends.tobytes(), b_ends.tobytes(), a_ends.tolist(), b_ends.tolist()
-    inner_a, inner_b, i, j = [], [], 0, 0
-    while True:
-        n = _run(whole_a, whole_b, i, j)
-        i, j = i + n, j + n
-        if i == len(each_a):
-            break
+    last_a, last_b, i, j = bytearray(b"\1") * len(each_a), bytearray(b"\1") * len(each_b), 0, 0
+    while i < len(each_a):
         x, y = each_a[i], each_b[j]
+        if x == y:
+            n = _run(whole_a, whole_b, i, j)
+            i, j = i + n, j + n
+            continue
         while x != y:
-            inner_a.append(i)
-            inner_b.append(j)
             if x < y:
+                last_a[i] = 0
                 i += 1
                 x = each_a[i]
             else:
+                last_b[j] = 0
                 j += 1
                 y = each_b[j]
         i, j = i + 1, j + 1
-    inner_a, inner_b = np.array(inner_a, np.int64), np.array(inner_b, np.int64)
-    behind = a_ends[inner_a] < b_ends[inner_b]
-    last_a, last_b = np.ones(len(a_ends), bool), np.ones(len(b_ends), bool)
-    last_a[inner_a[behind]] = last_b[inner_b[~behind]] = False
-    return np.flatnonzero(last_a), np.flatnonzero(last_b), inner_a, inner_b
+    last_a, last_b = np.frombuffer(last_a, bool), np.frombuffer(last_b, bool)
+    # A token that ends alone also overlaps the other side's token around its end.
+    alone_a, alone_b = np.flatnonzero(~last_a), np.flatnonzero(~last_b)
+    inner_a = np.concatenate([alone_a, np.searchsorted(a_ends, b_ends[alone_b])])
+    inner_b = np.concatenate([np.searchsorted(b_ends, a_ends[alone_a]), alone_b])
+    order = np.argsort(inner_a + inner_b)
+    return np.flatnonzero(last_a), np.flatnonzero(last_b), inner_a[order], inner_b[order]
+
+
+@cache
+def _lengths(byte_vocabulary: str, piece_vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes each token of both vocabularies stands for."""
+    both = byte_level_encoder(byte_vocabulary)[1], piece_encoder(piece_vocabulary)[1]
+    return tuple(np.array([len(token) for token in tokens], np.int32) for tokens in both)
 
 
 @cache
@@ -99,15 +108,19 @@ def _group_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.nda
 def _aligned(texts: list[str | None], byte_vocabulary: str, piece_vocabulary: str) -> list[pa.Array]:
     """Columns that ``align_documents`` adds, for texts that are aligned as one."""
     (encode_a, bytes_a), (encode_b, bytes_b) = byte_level_encoder(byte_vocabulary), piece_encoder(piece_vocabulary)
+    lengths_a, lengths_b = _lengths(byte_vocabulary, piece_vocabulary)
     a, b = [], []
     for text in texts:
-        own, other = (encode_a(" " + text), encode_b(text)) if text else ([], [])
-        same = b"".join(map(bytes_a.__getitem__, own)) == b"".join(map(bytes_b.__getitem__, other)) == (" " + text if text else "").encode()
-        a.append(np.array(own if same else [], np.int64))
+        whole = " " + text if text else ""
+        own, other = (np.array(encode_a(whole), np.int64), encode_b(text)) if text else ([], [])
+        data = whole.encode()
+        # A byte-level encoder changes no byte, so its tokens are right if none is missing.
+        same = len(data) > 0 and lengths_a[own].sum() == len(data) and b"".join(map(bytes_b.__getitem__, other)) == data
+        a.append(own if same else np.zeros(0, np.int64))
         b.append(np.array(other if same else [], np.int64))
     n_a, n_b = (np.array([len(own) for own in side]) for side in (a, b))
     a, b = np.concatenate(a), np.concatenate(b)
-    a_ends, b_ends = (np.cumsum(np.array([len(t) for t in tokens], np.int32)[ids], dtype=np.int32) for tokens, ids in ((bytes_a, a), (bytes_b, b)))
+    a_ends, b_ends = (np.cumsum(lengths[ids], dtype=np.int32) for lengths, ids in ((lengths_a, a), (lengths_b, b)))
     last_a, last_b, inner_a, inner_b = align(a_ends, b_ends)
 
     bounds = np.concatenate([[0], np.searchsorted(last_a, np.cumsum(n_a))])
