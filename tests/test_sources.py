@@ -192,6 +192,13 @@ def test_wide_csv_refuses_unknown_and_repeated_columns(spark, scratch_dir, heade
         files.scan_wide_csv(spark, scratch_dir, {"Total": "total", "Old": "old"}, "place").collect()
 
 
+def test_landed_files_have_a_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 2)
+    files.land_csv(spark.range(5).coalesce(1), f"{scratch_dir}/csv")
+    landed = files.scan_text_csv(spark, f"{scratch_dir}/csv")
+    assert len(landed.inputFiles()) == 3 and sorted(r.id for r in landed.collect()) == list("01234")
+
+
 def test_types_hold_every_value_unchanged(spark):
     columns = {
         "whole": (["1", "-20", "9223372036854775807", "0", None], "bigint"),
