@@ -63,6 +63,10 @@ def test_ranking_the_readings_uses_no_single_partition_window(spark, tables):
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
+def test_filling_gaps_compares_no_day_with_all_later_ones(spark, tables):
+    assert "unboundedfollowing" not in plan_text(jobs.imputed_panel(spark, tables)).lower()
+
+
 def _is_sorted(values, descending=False):
     present = [v for v in values if v is not None]
     nulls_last = all(v is None for v in values[len(present):])
