@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from carelens import jobs
@@ -67,6 +69,11 @@ def test_filling_gaps_compares_no_day_with_all_later_ones(spark, tables):
     assert "unboundedfollowing" not in plan_text(jobs.imputed_panel(spark, tables)).lower()
 
 
+def test_coverage_keeps_one_row_per_account(spark, tables):
+    plan = plan_text(jobs.weekly_coverage(spark, tables))
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, [a-z_]", plan)
+
+
 def _is_sorted(values, descending=False):
     present = [v for v in values if v is not None]
     nulls_last = all(v is None for v in values[len(present):])
