@@ -239,6 +239,12 @@ def test_untyped_csv_loads_whole_tables_again_and_again(spark, scratch_dir):
     assert ok, why
 
 
+def test_parts_are_written_where_their_rows_are(spark, scratch_dir):
+    wh = tables.Warehouse(spark, scratch_dir)
+    wh.replace_parts(spark.range(0, 30, 1, 3).select(F.lit("a").alias("user")), "t", "user", 4)
+    assert len(wh.scan_table("t").inputFiles()) == 3 and wh.scan_table("t").count() == 30
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, scratch_dir):
     wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
     old = wh.replace_table(spark.range(3), "t")
