@@ -17,6 +17,9 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 # A double keeps any number of up to this many digits.
 _SAFE_DIGITS = 15
+# Numbers with so few digits are told by their text alone.
+_SHORT_WHOLE = r"^-?(0|[1-9][0-9]{0,14})$"
+_SHORT_DECIMAL = r"^-?(0|[1-9][0-9]*)\.[0-9]+$"
 
 REPORT = "table_name string, column_name string, position int, inferred_type string, non_empty long"
 
@@ -25,8 +28,28 @@ def fitting_types(cell: Column) -> Column:
     """Mask of the types that hold a text without changing its value; NULL for an empty cell.
 
     Leading zeros, thousands separators and surrounding spaces make a number
-    text, as do more digits than a double keeps.
+    text, as do more digits than a double keeps. The common forms are decided
+    by the first test that they pass, and only the rest is tried against every type.
     """
+    only = {kind: (1 << k) | (1 << TYPES.index("string")) for k, kind in enumerate(TYPES)}
+    size, text = F.length(cell), F.lit(only["string"])
+    # Numbers, dates and times begin with a digit or a minus sign.
+    plain = (cell < "-") | (cell >= ":")
+    day = F.when(cell.try_cast("date").isNotNull(), only["date"]).otherwise(text)
+    moment = F.when(cell.try_cast("timestamp_ntz").isNotNull(), only["timestamp_ntz"]).otherwise(text)
+    common = (
+        F.when(cell.isNull() | (cell == ""), F.lit(None).cast("int"))
+        .when(plain, text)
+        .when((size <= _SAFE_DIGITS + 1) & cell.rlike(_SHORT_WHOLE), only["bigint"] | only["double"])
+        .when((size <= _SAFE_DIGITS + 1) & cell.rlike(_SHORT_DECIMAL), only["double"])
+        .when((size == 10) & cell.rlike(_DATE), day)
+        .when((size >= 19) & cell.rlike(_TIMESTAMP), moment)
+    )
+    return common.otherwise(_every_fitting_type(cell))
+
+
+def _every_fitting_type(cell: Column) -> Column:
+    """The mask of ``fitting_types`` for a text that isn't empty, by trying each type."""
     digits = F.length(F.regexp_replace(F.regexp_replace(cell, r"E.*$|[-.]", ""), "^0+", ""))
     double = cell.try_cast("double")
     kept = cell.rlike(_DECIMAL) & double.isNotNull() & ((digits <= _SAFE_DIGITS) | (double.cast("string") == cell))
@@ -37,8 +60,7 @@ def fitting_types(cell: Column) -> Column:
         cell.rlike(_TIMESTAMP) & cell.try_cast("timestamp_ntz").isNotNull(),
         F.lit(True),
     ]
-    mask = sum((F.coalesce(fit, F.lit(False)).cast("int") * (1 << k) for k, fit in enumerate(fits)), F.lit(0))
-    return F.when(cell != "", mask)
+    return sum((F.coalesce(fit, F.lit(False)).cast("int") * (1 << k) for k, fit in enumerate(fits)), F.lit(0))
 
 
 def infer_types(text: DataFrame) -> list[tuple[str, str, int]]:
@@ -47,8 +69,9 @@ def infer_types(text: DataFrame) -> list[tuple[str, str, int]]:
     One pass over every row: each task keeps the types that still fit a
     column, and these sets are intersected. A column without values is text.
     """
-    cells = text.select(F.posexplode(F.array(*(F.col(f"`{c}`") for c in text.columns))).alias("place", "cell"))
-    found = cells.groupBy("place").agg(F.bit_and(fitting_types(F.col("cell"))).alias("fits"), F.count(F.when(F.col("cell") != "", 1)).alias("n"))
+    masks = F.transform(F.array(*(F.col(f"`{c}`") for c in text.columns)), fitting_types)
+    cells = text.select(F.posexplode(masks).alias("place", "fits"))
+    found = cells.groupBy("place").agg(F.bit_and("fits").alias("fits"), F.count("fits").alias("n"))
     by_place = {row["place"]: row for row in found.collect()}
     out = []
     for place, name in enumerate(text.columns):
