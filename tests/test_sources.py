@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,6 +246,15 @@ def test_parts_are_written_where_their_rows_are(spark, scratch_dir):
     assert len(wh.scan_table("t").inputFiles()) == 3 and wh.scan_table("t").count() == 30
 
 
+def test_tables_are_published_side_by_side(spark, scratch_dir, monkeypatch):
+    wh, store = (tables.Warehouse(spark, f"{scratch_dir}/{name}") for name in ("wh", "store"))
+    for name in ("a", "b"):
+        wh.replace_table(spark.range(3), name)
+    both, write = threading.Barrier(2, timeout=30), store.replace_table
+    monkeypatch.setattr(store, "replace_table", lambda df, name: (both.wait(), write(df, name))[1])
+    assert [tuple(r) for r in tables.publish_tables(wh, store, ["a", "b"]).collect()] == [("a", 3, 1), ("b", 3, 1)]
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, scratch_dir):
     wh = tables.Warehouse(spark, os.path.join(scratch_dir, "wh"))
     old = wh.replace_table(spark.range(3), "t")
