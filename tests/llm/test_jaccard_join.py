@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from carelens.llm import jaccard_join
 from carelens.llm.components import connected_components
 from carelens.llm.jaccard_join import similar_documents
 
@@ -71,6 +72,22 @@ def test_empty_table_and_repeated_rows(spark):
     assert got == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3)]
 
 
+def test_unlike_documents_are_not_paired_for_a_common_run(spark, monkeypatch):
+    """Made-up texts over eight words: any two have a few runs in common, and none are alike."""
+    made, pairs_of = [], jaccard_join._group_pairs
+
+    def counted(grouped, percent):
+        pairs = pairs_of(grouped, percent)
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_group_pairs", counted)
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=60)), "", "") for i in range(200)], SCHEMA)
+    assert {r.n_links for r in similar_documents(docs, width=3, percent=90).collect()} == {0}
+    assert made[0] < 20
+
+
 def test_components_of_long_paths_and_stars(spark):
     rng = random.Random(2)
     path = list(range(100, 160))
