@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 import time
 import zlib
 from collections import Counter
@@ -16,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelens.llm import jobs
+from carelens.llm import byte_pairs, jobs
 from carelens.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_documents, load_ranks
 from carelens.llm.chat_format import chat_digests, format_chats
 from carelens.llm.cutting_stock import packing_patterns
@@ -167,6 +168,18 @@ def test_byte_pairs_equal_the_public_encoder(spark):
         assert np.frombuffer(r.ids, "<u4").tolist() == known.encode_ordinary(text) and bytes(r.back) == text.encode()
 
 
+def test_a_usual_word_looks_for_each_merge_once(monkeypatch):
+    ranks = {bytes([i]): i for i in range(256)} | {b"th": 256, b"an": 257, b"than": 258, b"er": 259}
+    word, calls = b" thanerthaner", []
+    sys.setprofile(lambda frame, event, called: calls.append(called) if event == "c_call" and called is min else None)
+    ids = byte_pairs.merge_bytes(word, ranks)
+    sys.setprofile(None)
+    assert ids == [32, 258, 259, 258, 259]
+    assert len(calls) <= len(word)
+    monkeypatch.setattr(byte_pairs, "ONE_NODE", 1)
+    assert byte_pairs.merge_bytes(word, ranks) == ids
+
+
 def test_rule_counts_equal_plain_python(spark):
     texts = [*ODD, "a b c a b c a b c", "x y\nx y\n \nx y", "w " * 60, "# $a |b <c> " * 20, " ".join(f"w{i % 40}" for i in range(70))]
     docs = documents(spark, texts)
