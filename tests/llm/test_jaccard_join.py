@@ -88,6 +88,45 @@ def test_unlike_documents_are_not_paired_for_a_common_run(spark, monkeypatch):
     assert made[0] < 20
 
 
+def rows_of(monkeypatch, step):
+    """Counts the rows that a step of the join returns and those that it is given."""
+    counts, made = [], getattr(jaccard_join, step)
+
+    def counted(given, *settings):
+        result = made(given, *settings)
+        counts.append((given.count(), result.count()))
+        return result
+
+    monkeypatch.setattr(jaccard_join, step, counted)
+    return counts
+
+
+def test_near_copies_cost_no_pairs_of_groups(spark, monkeypatch):
+    """Made-up texts: 300 copies of one, each with other words in a few places."""
+    rng = random.Random(6)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(300):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.choice([1, 2, 3, 5])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    counts = rows_of(monkeypatch, "_group_pairs")
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(docs).collect()}
+    assert got == brute_force(rows, 5, 80)
+    assert counts[0][1] <= 1
+
+
+def test_a_common_passage_makes_no_family(spark, monkeypatch):
+    """Made-up texts: a third of each is the same passage, the rest is its own."""
+    rng = random.Random(7)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(120)), "", "") for i in range(200)]
+    counts = rows_of(monkeypatch, "_grouped")
+    assert {r.n_links for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+    assert counts[0][0] < 20
+
+
 def test_components_of_long_paths_and_stars(spark):
     rng = random.Random(2)
     path = list(range(100, 160))
