@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelens.llm import byte_pairs, jobs
+from carelens.llm import byte_pairs, jobs, packing
 from carelens.llm.byte_pairs import SPLIT_PATTERN, decoded_bytes, encode_documents, load_ranks
 from carelens.llm.chat_format import chat_digests, format_chats
 from carelens.llm.cutting_stock import packing_patterns
@@ -143,6 +143,15 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_pieces(cut_documents(docs.where("false"), vocabulary("byte_bpe_50k.json"))).count() == 0
 
 
+def test_packing_runs_one_python_step_in_a_task(spark, monkeypatch):
+    plans = []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(packing, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    packed = pack_pieces(cut_documents(documents(spark), vocabulary("byte_bpe_50k.json")))
+    assert [plan.count("MapInArrow") for plan in plans] == [1, 0]
+    assert "ExistingRDD" not in plan_of(packed) and packed.count() > len(ODD)
+
+
 def test_tokens_reach_over_spaces_beside_other_white_space(spark):
     blanks = ["\u00a0", "\u00a0\u00a0", "\u2003", "\u3000", "\n", "\t", "\x85", "\x1c"]
     rng = random.Random(8)
